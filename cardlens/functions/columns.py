@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 ONLINE_CITY = "ONLINE"
 MONEY_TYPE = "decimal(18,2)"
+WIDE = "decimal(38,0)"
 TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 # English weekday names, Sunday first, matching dayofweek() = 1..7.
@@ -89,14 +90,15 @@ def _div(a: Column, b: Column) -> Column:
 def ratio_units(num: Column | str, den: Column | str, digits: int = 2, scale: int = 1) -> Column:
     """``scale * num / den`` rounded half-up to ``digits`` decimals, as a whole number of units.
 
-    ``num`` and ``den`` are integer counts.  With ``f = scale * 10**digits`` the
-    result is ``(2 f |num| + den) div (2 den)`` with the sign of ``num`` restored,
-    which is exact for any counts.  Null when ``den`` is 0 or null.
+    ``num`` and ``den`` are integers (counts, or products of counts).  With
+    ``f = scale * 10**digits`` the result is ``(2 f |num| + den) div (2 den)``
+    with the sign of ``num`` restored, computed in 38-digit decimals so that
+    it is exact and cannot overflow.  Null when ``den`` is 0 or null.
     """
-    n = _col(num).cast("long")
-    d = F.nullif(_col(den).cast("long"), F.lit(0))
-    factor = scale * 10**digits
-    units = _div(F.abs(n) * (2 * factor) + d, d * 2)
+    n = _col(num).cast(WIDE)
+    d = F.nullif(_col(den).cast(WIDE), F.lit(0))
+    factor = F.lit(2 * scale * 10**digits).cast(WIDE)
+    units = _div(F.abs(n) * factor + d, d * 2)
     return F.when(n < 0, -units).otherwise(units)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlens.operators import indicators, screening
+from cardlens.operators import amounts, categories, errors, indicators, profiling, screening, temporal
 from cardlens.operators.prepare import transactions
 from cardlens.sources import readers
 
@@ -131,3 +131,190 @@ def suspicious_card_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def card_risk_levels(spark: SparkSession, base_dir: str) -> DataFrame:
     return screening.card_risk_levels(load_transactions(spark, base_dir))
+
+
+# ---------------------------------------------------------------- profiling
+
+def _codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return readers.read_merchant_codes(spark, base_dir)
+
+
+def entity_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.entity_counts(load_transactions(spark, base_dir))
+
+
+def approx_entity_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.approx_entity_counts(load_transactions(spark, base_dir))
+
+
+def entity_ratios(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.entity_ratios(load_transactions(spark, base_dir))
+
+
+def cards_per_client(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.cards_per_client(load_transactions(spark, base_dir))
+
+
+def missing_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.missing_profile(readers.read_transactions(spark, base_dir))
+
+
+def missing_profile_full(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.missing_profile_full(readers.read_transactions(spark, base_dir))
+
+
+def non_positive_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.non_positive_share(load_transactions(spark, base_dir))
+
+
+def error_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.error_share(load_transactions(spark, base_dir))
+
+
+def refund_examples(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.refund_examples(load_transactions(spark, base_dir))
+
+
+def missing_mcc_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.missing_mcc_share(load_transactions(spark, base_dir), _codes(spark, base_dir))
+
+
+def quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.quality_summary(load_transactions(spark, base_dir))
+
+
+def missing_location_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.missing_location_by_channel(load_transactions(spark, base_dir))
+
+
+def _raw_tables(spark: SparkSession, base_dir: str, names: tuple[str, ...]) -> dict[str, DataFrame]:
+    """Raw tables with the types they are stored with (no declared schema)."""
+    return {n: spark.read.parquet(readers.table_path(base_dir, n)) for n in names}
+
+
+def schema_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    names = ("card_txns", "card_accounts", "card_holders", "merchant_codes")
+    return profiling.schema_profile(spark, _raw_tables(spark, base_dir, names))
+
+
+def type_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    names = ("card_txns", "card_accounts", "card_holders")
+    return profiling.type_audit({n: readers.read_table(spark, base_dir, n) for n in names})
+
+
+# ---------------------------------------------------------------- amounts and time
+
+def amount_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    return amounts.amount_stats(load_transactions(spark, base_dir))
+
+
+def amount_median(spark: SparkSession, base_dir: str) -> DataFrame:
+    return amounts.amount_median(load_transactions(spark, base_dir))
+
+
+def amount_median_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    return amounts.amount_median_approx(load_transactions(spark, base_dir))
+
+
+def amount_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    return amounts.amount_bands(load_transactions(spark, base_dir))
+
+
+def high_amount_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return amounts.high_amount_share(load_transactions(spark, base_dir))
+
+
+def calendar_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    return temporal.calendar_features(load_transactions(spark, base_dir))
+
+
+def hourly_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return temporal.hourly_share(load_transactions(spark, base_dir))
+
+
+def weekday_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return temporal.weekday_share(load_transactions(spark, base_dir))
+
+
+def abnormal_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    return temporal.abnormal_hours(load_transactions(spark, base_dir))
+
+
+def peak_trough(spark: SparkSession, base_dir: str) -> DataFrame:
+    return temporal.peak_trough(load_transactions(spark, base_dir))
+
+
+def period_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return temporal.period_activity(load_transactions(spark, base_dir))
+
+
+# ---------------------------------------------------------------- categories
+
+def enrich_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    return categories.enrich_category(load_transactions(spark, base_dir), _codes(spark, base_dir))
+
+
+def top_categories_by_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    return categories.top_categories_by_volume(load_transactions(spark, base_dir), _codes(spark, base_dir))
+
+
+def top_categories_by_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return categories.top_categories_by_errors(load_transactions(spark, base_dir), _codes(spark, base_dir))
+
+
+def category_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return categories.category_totals(load_transactions(spark, base_dir), _codes(spark, base_dir))
+
+
+def top_categories_by_avg_amount(spark: SparkSession, base_dir: str) -> DataFrame:
+    return categories.top_categories_by_avg_amount(load_transactions(spark, base_dir), _codes(spark, base_dir))
+
+
+def category_error_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return categories.category_error_share(load_transactions(spark, base_dir), _codes(spark, base_dir))
+
+
+def category_error_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return categories.category_error_rate(load_transactions(spark, base_dir), _codes(spark, base_dir))
+
+
+# ---------------------------------------------------------------- errors
+
+def error_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    return errors.error_types(load_transactions(spark, base_dir))
+
+
+def error_type_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return errors.error_type_share(load_transactions(spark, base_dir))
+
+
+def top_cards_by_error_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return errors.top_cards_by_error_rate(load_transactions(spark, base_dir))
+
+
+def top_cards_by_error_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    return errors.top_cards_by_error_count(load_transactions(spark, base_dir))
+
+
+def high_error_clients(spark: SparkSession, base_dir: str) -> DataFrame:
+    return errors.high_error_clients(load_transactions(spark, base_dir))
+
+
+def top_clients_by_error_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    return errors.top_clients_by_error_count(load_transactions(spark, base_dir))
+
+
+def high_error_client_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return errors.high_error_client_summary(load_transactions(spark, base_dir))
+
+
+def error_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return errors.error_alerts(load_transactions(spark, base_dir))
+
+
+def client_error_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return errors.client_error_alerts(load_transactions(spark, base_dir))
+
+
+def credential_error_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return errors.credential_error_bursts(load_transactions(spark, base_dir))
