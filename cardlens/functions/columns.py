@@ -128,3 +128,20 @@ def decimal_mean(total: Column | str, count: Column | str) -> Column:
     """Unrounded mean of a decimal sum over a count, as double; null for no values."""
     c = _col(count)
     return F.when(c > 0, _col(total).cast("double") / c.cast("double"))
+
+
+def epoch_seconds(c: Column | str = "ts") -> Column:
+    """Seconds from 1970-01-01 00:00 to a wall-clock ``timestamp_ntz``, free of any time zone.
+
+    Built from the day count and the clock fields, because interval
+    arithmetic on timestamps may pass through the session zone and gain or
+    lose an hour around daylight-saving changes.
+    """
+    ts = _col(c)
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 86_400 + F.hour(ts) * 3_600 + F.minute(ts) * 60 + F.second(ts)
+
+
+def seconds_between(earlier: Column | str, later: Column | str) -> Column:
+    """Whole seconds from ``earlier`` to ``later`` (wall-clock, zone-free)."""
+    return epoch_seconds(later) - epoch_seconds(earlier)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlens.operators import amounts, categories, errors, indicators, profiling, screening, temporal
+from cardlens.operators import amounts, categories, errors, evaluation, indicators, profiling, risk, screening, temporal
 from cardlens.operators.prepare import transactions
 from cardlens.sources import readers
 
@@ -318,3 +318,61 @@ def client_error_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def credential_error_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
     return errors.credential_error_bursts(load_transactions(spark, base_dir))
+
+
+# ---------------------------------------------------------------- risk signals
+
+def context_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    return risk.context_flags(load_transactions(spark, base_dir), _codes(spark, base_dir))
+
+
+def weighted_risk_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    return risk.weighted_risk_score(load_transactions(spark, base_dir), _codes(spark, base_dir))
+
+
+def amount_vs_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return risk.amount_vs_history(load_transactions(spark, base_dir))
+
+
+def transaction_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return risk.transaction_velocity(load_transactions(spark, base_dir))
+
+
+def travel_distance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return risk.travel_distance(load_transactions(spark, base_dir), readers.read_city_points(spark, base_dir))
+
+
+def feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    return risk.feature_table(
+        load_transactions(spark, base_dir), _codes(spark, base_dir), readers.read_city_points(spark, base_dir)
+    )
+
+
+# ---------------------------------------------------------------- evaluation against labels
+
+def _labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    return readers.read_fraud_labels(spark, base_dir)
+
+
+def label_suspicious_cards(spark: SparkSession, base_dir: str) -> DataFrame:
+    return evaluation.label_suspicious_cards(load_transactions(spark, base_dir), _labels(spark, base_dir))
+
+
+def rule_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return evaluation.rule_evaluation(load_transactions(spark, base_dir), _labels(spark, base_dir))
+
+
+def threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    return evaluation.threshold_sweep(load_transactions(spark, base_dir), _labels(spark, base_dir))
+
+
+def category_fraud_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return evaluation.category_fraud_rate(
+        load_transactions(spark, base_dir), _codes(spark, base_dir), _labels(spark, base_dir)
+    )
+
+
+def suspicious_card_context(spark: SparkSession, base_dir: str) -> DataFrame:
+    return evaluation.suspicious_card_context(
+        load_transactions(spark, base_dir), readers.read_cards(spark, base_dir), readers.read_holders(spark, base_dir)
+    )
