@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlens.operators import amounts, categories, errors, evaluation, indicators, profiling, risk, screening, temporal
+from cardlens.operators import amounts, categories, errors, evaluation, indicators, model, profiling, risk, screening, temporal
 from cardlens.operators.prepare import transactions
 from cardlens.sources import readers
 
@@ -376,3 +376,12 @@ def suspicious_card_context(spark: SparkSession, base_dir: str) -> DataFrame:
     return evaluation.suspicious_card_context(
         load_transactions(spark, base_dir), readers.read_cards(spark, base_dir), readers.read_holders(spark, base_dir)
     )
+
+
+def fraud_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    return model.fraud_model(
+        load_transactions(spark, base_dir),
+        _labels(spark, base_dir),
+        _codes(spark, base_dir),
+        readers.read_city_points(spark, base_dir),
+    )
