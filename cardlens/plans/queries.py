@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardlens.operators import amounts, categories, errors, evaluation, indicators, model, profiling, risk, screening, temporal
 from cardlens.operators.prepare import transactions
-from cardlens.sources import readers
+from cardlens.plans import jobs
+from cardlens.plans.storage import run_folder
+from cardlens.sources import ingest, readers
 
 
 def load_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -385,3 +387,49 @@ def fraud_model(spark: SparkSession, base_dir: str) -> DataFrame:
         _codes(spark, base_dir),
         readers.read_city_points(spark, base_dir),
     )
+
+
+# ---------------------------------------------------------------- ingest
+
+def transaction_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the typed and quarantine tables under a new run folder; return the typed table."""
+    result = ingest.write_transactions(readers.read_transactions(spark, base_dir), run_folder(spark, "transaction_ingest"))
+    return ingest.read_typed_transactions(spark, result.typed)
+
+
+def card_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    path = ingest.write_table(ingest.typed_cards(readers.read_cards(spark, base_dir)), run_folder(spark, "card_ingest"))
+    return spark.read.parquet(path)
+
+
+def holder_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    path = ingest.write_table(ingest.typed_holders(readers.read_holders(spark, base_dir)), run_folder(spark, "holder_ingest"))
+    return spark.read.parquet(path)
+
+
+def category_code_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    path = ingest.write_table(ingest.category_code_table(_codes(spark, base_dir)), run_folder(spark, "category_code_ingest"))
+    return spark.read.parquet(path)
+
+
+def fraud_label_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    path = ingest.write_table(ingest.label_table(_labels(spark, base_dir)), run_folder(spark, "fraud_label_ingest"))
+    return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- jobs
+
+def exploration_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.exploration_job(spark, base_dir, run_folder(spark, "exploration_job"))
+
+
+def amount_time_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.amount_time_job(spark, base_dir, run_folder(spark, "amount_time_job"))
+
+
+def category_error_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.category_error_job(spark, base_dir, run_folder(spark, "category_error_job"))
+
+
+def fraud_screening_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.fraud_screening_job(spark, base_dir, run_folder(spark, "fraud_screening_job"))
