@@ -7,8 +7,7 @@ rounding rules that the whole library agrees on:
 * money is text such as ``$129.73``; every ``$`` is removed and the rest is
   read as a number, anything else (a thousands comma, letters) gives null;
 * event time is ``yyyy-MM-dd HH:mm:ss`` wall-clock time with no zone, so it
-  is read as ``timestamp_ntz`` field by field and never shifted by the
-  session time zone;
+  is read as ``timestamp_ntz`` and never shifted by the session time zone;
 * a payment failed when ``errors`` is neither null nor empty text;
 * a payment was made in person when the city is neither null nor ``ONLINE``;
 * rates and shares of integer counts are rounded half-up exactly, with
@@ -41,22 +40,13 @@ def money(c: Column | str, data_type: str = MONEY_TYPE) -> Column:
 def event_time(c: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text as wall-clock ``timestamp_ntz``; null when unreadable.
 
-    The fields are cut at fixed positions and assembled with
-    ``try_make_timestamp_ntz`` so that impossible dates (30 February) give
-    null and no session time zone can move the value.
+    The text must match the pattern exactly; it is then cast natively to
+    ``timestamp_ntz``, a zone-free parse that yields null for impossible
+    values (30 February, hour 24, second 60).  No session time zone can move
+    the value, unlike parsing to ``timestamp``.
     """
     d = _col(c)
-
-    def part(start: int, length: int) -> Column:
-        return F.substring(d, start, length).cast("int")
-
-    return F.when(
-        d.rlike(TIMESTAMP_PATTERN),
-        F.try_make_timestamp_ntz(
-            part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
-            F.substring(d, 18, 2).cast("decimal(8,6)"),
-        ),
-    )
+    return F.when(d.rlike(TIMESTAMP_PATTERN), d.try_cast("timestamp_ntz"))
 
 
 def is_error(c: Column | str = "errors") -> Column:
