@@ -148,6 +148,26 @@ def category_fraud_rate(tx: DataFrame, codes_raw: DataFrame, raw_labels: DataFra
     return out.withColumn("fraud_pct", round_ratio("n_fraud", "n_labelled", 2, 100))
 
 
+def fraud_rate_by(tx: DataFrame, raw_labels: DataFrame, key: str) -> DataFrame:
+    """``(key, n_labelled, n_fraud, fraud_pct)`` over labelled transactions, per value of ``key``."""
+    rows = unique_rows(tx, key).join(fraud_labels(raw_labels), "id")
+    out = rows.groupBy(key).agg(
+        F.count(F.lit(1)).alias("n_labelled"),
+        F.count_if(F.coalesce(F.col("is_fraud"), F.lit(False))).alias("n_fraud"),
+    )
+    return out.withColumn("fraud_pct", round_ratio("n_fraud", "n_labelled", 2, 100))
+
+
+def fraud_rate_by_hour(tx: DataFrame, raw_labels: DataFrame) -> DataFrame:
+    """``(hour, n_labelled, n_fraud, fraud_pct)``: whether night hours really carry more fraud."""
+    return fraud_rate_by(tx, raw_labels, "hour")
+
+
+def fraud_rate_by_channel(tx: DataFrame, raw_labels: DataFrame) -> DataFrame:
+    """``(use_chip, n_labelled, n_fraud, fraud_pct)``: fraud rate of chip, swipe and online payments."""
+    return fraud_rate_by(tx, raw_labels, "use_chip")
+
+
 def suspicious_card_context(
     tx: DataFrame, cards_raw: DataFrame, holders_raw: DataFrame, th: Thresholds = DEFAULT
 ) -> DataFrame:
@@ -243,3 +263,13 @@ SELECT rf.card_id, rf.n_criteria, a.client_id, a.card_type,
        TRY_CAST(replace(h.yearly_income, '$', '') AS DOUBLE) AS yearly_income, h.credit_score
 FROM rf LEFT JOIN card_accounts a ON a.id = rf.card_id LEFT JOIN card_holders h ON h.id = a.client_id
 WHERE rf.n_criteria > 0"""
+
+FRAUD_RATE_BY_HOUR_SQL = f"""WITH {TX_CTE}, {_LABELS_CTE},
+c AS (SELECT tx.hour, count(*) AS n_labelled, count(*) FILTER (WHERE lab.is_fraud) AS n_fraud
+      FROM tx JOIN lab ON tx.id = lab.id GROUP BY tx.hour)
+SELECT hour, n_labelled, n_fraud, {pct_sql('n_fraud', 'n_labelled')} AS fraud_pct FROM c"""
+
+FRAUD_RATE_BY_CHANNEL_SQL = f"""WITH {TX_CTE}, {_LABELS_CTE},
+c AS (SELECT tx.use_chip, count(*) AS n_labelled, count(*) FILTER (WHERE lab.is_fraud) AS n_fraud
+      FROM tx JOIN lab ON tx.id = lab.id GROUP BY tx.use_chip)
+SELECT use_chip, n_labelled, n_fraud, {pct_sql('n_fraud', 'n_labelled')} AS fraud_pct FROM c"""
