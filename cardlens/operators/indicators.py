@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions.columns import pct, pct_units, round_ratio
-from cardlens.functions.quantiles import exact_percentiles
+from cardlens.functions.quantiles import grouped_exact_percentiles
 from cardlens.functions.sql import TX_CTE, pct_sql, ratio_sql, units_sql
 from cardlens.operators.prepare import unique_rows
 
@@ -152,18 +152,19 @@ def _indicator_values(tx: DataFrame) -> dict[str, DataFrame]:
 
 
 def indicator_percentiles(tx: DataFrame, percents: tuple[int, int] = (95, 99)) -> DataFrame:
-    """``(indicator, p95, p99)``: exact discrete tails of the three screening indicators."""
+    """``(indicator, p95, p99)``: exact discrete tails of the three screening indicators, in one pass."""
     lo, hi = percents
-    out = None
+    tagged = None
     for name, values in _indicator_values(tx).items():
-        ps = exact_percentiles(values, "v", [lo, hi])
-        row = ps.agg(
-            F.lit(name).alias("indicator"),
-            F.max(F.when(F.col("percent") == lo, F.col("value"))).alias(f"p{lo}"),
-            F.max(F.when(F.col("percent") == hi, F.col("value"))).alias(f"p{hi}"),
-        )
-        out = row if out is None else out.unionByName(row)
-    return out
+        part = values.select(F.lit(name).alias("indicator"), "v")
+        tagged = part if tagged is None else tagged.unionByName(part)
+    found = grouped_exact_percentiles(tagged, "indicator", "v", [lo, hi])
+    wide = found.groupBy("indicator").agg(
+        F.max(F.when(F.col("percent") == lo, F.col("value"))).alias(f"p{lo}"),
+        F.max(F.when(F.col("percent") == hi, F.col("value"))).alias(f"p{hi}"),
+    )
+    names = tx.sparkSession.createDataFrame([(n,) for n in INDICATORS], "indicator string")
+    return names.join(wide, "indicator", "left")
 
 
 def approx_indicator_percentiles(tx: DataFrame, percents: tuple[int, int] = (95, 99), accuracy: int = 10_000) -> DataFrame:

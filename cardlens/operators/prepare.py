@@ -51,13 +51,19 @@ def transactions(raw: DataFrame) -> DataFrame:
     )
 
 
-def unique_rows(tx: DataFrame, *columns: str) -> DataFrame:
-    """One row per transaction id, projected to ``id`` and ``columns``.
+def one_per_id(rows: DataFrame, id_col: str = "id") -> DataFrame:
+    """Keep one of each set of identical rows, shuffling on the unique id.
 
-    Re-delivered rows are exact copies, so a distinct over the narrow
-    projection is the same as keeping one row per id.  Grouping on all the
-    kept columns lets Spark use a hash aggregate, and hashing on a set that
-    includes the unique ``id`` spreads even the hottest card evenly.
+    Re-delivered rows are exact copies, so a distinct over the projected
+    columns keeps one row per id.  The rows are hash-partitioned on the id
+    first: ids are unique, so this spreads even the busiest card evenly, and
+    the de-duplication then runs after the shuffle instead of as a map-side
+    partial aggregation that could not shrink near-unique keys anyway.
     """
+    return rows.repartition(id_col).distinct()
+
+
+def unique_rows(tx: DataFrame, *columns: str) -> DataFrame:
+    """One row per transaction id, projected to ``id`` and ``columns`` (see ``one_per_id``)."""
     cols = ["id", *[c for c in columns if c != "id"]]
-    return tx.select(*cols).distinct()
+    return one_per_id(tx.select(*cols))

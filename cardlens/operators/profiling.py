@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType
 from cardlens.functions.columns import pct, round_ratio
 from cardlens.functions.sql import CATEGORY_CTE, TX_CTE, pct_sql, ratio_sql
 from cardlens.operators.categories import category_lookup
-from cardlens.operators.prepare import unique_rows
+from cardlens.operators.prepare import one_per_id, unique_rows
 
 
 def _rows(entries: list[Column]) -> Column:
@@ -63,7 +63,7 @@ def missing_profile_full(raw: DataFrame) -> DataFrame:
 
     A value is missing when null or, for text columns, exactly empty text.
     """
-    rows = raw.distinct()
+    rows = one_per_id(raw)
     checks = []
     for field in raw.schema.fields:
         c = F.col(field.name)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cardlens.functions.columns import pct, pct_units
 from cardlens.functions.sql import TX_CTE, pct_sql, ratio_sql, units_sql
 from cardlens.operators.indicators import card_city_counts, card_table, positive_amount
-from cardlens.operators.prepare import transactions, unique_rows
+from cardlens.operators.prepare import one_per_id, transactions, unique_rows
 
 
 @dataclass(frozen=True)
@@ -166,7 +166,7 @@ def repeatable_sample(raw: DataFrame, fraction: float = 0.3, seed: int = 0, id_c
     kept share of the table is shuffled.
     """
     kept = raw.where(sample_key(id_col, seed) < F.lit(float(fraction) * 2**32))
-    return kept.distinct()
+    return one_per_id(kept, id_col)
 
 
 def sample_screening(raw: DataFrame, fraction: float = 0.3, seed: int = 0, th: Thresholds = DEFAULT) -> DataFrame:

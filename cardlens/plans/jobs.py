@@ -18,7 +18,7 @@ from cardlens.functions.sql import CATEGORY_CTE, TX_CTE, pct_sql, ratio_sql
 from cardlens.operators import categories, errors, profiling, temporal
 from cardlens.operators.amounts import BANDS, amount_band
 from cardlens.operators.indicators import error_counts, positive_amount
-from cardlens.operators.prepare import transactions, unique_rows
+from cardlens.operators.prepare import one_per_id, transactions, unique_rows
 from cardlens.operators.screening import DEFAULT, Thresholds
 from cardlens.sources import readers
 
@@ -31,7 +31,7 @@ def _explode(entries: list[Column]) -> Column:
 
 def exploration_metrics(raw: DataFrame) -> DataFrame:
     """``(metric, value)``: sizes, entities, ratios, two quality shares and missing counts, one aggregate."""
-    rows = raw.distinct()
+    rows = one_per_id(raw)
     amount = F.regexp_replace("amount", r"\$", "").try_cast("decimal(18,2)")
     err = F.col("errors").isNotNull() & (F.col("errors") != "")
     missing = {}

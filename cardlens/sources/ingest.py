@@ -22,7 +22,7 @@ from cardlens.functions.columns import event_time, money, yes_no
 from cardlens.functions.sql import TX_CTE
 from cardlens.operators.categories import category_codes
 from cardlens.operators.evaluation import fraud_labels
-from cardlens.operators.prepare import zip_text
+from cardlens.operators.prepare import one_per_id, zip_text
 
 TYPED_COLUMNS = (
     "id", "ts", "client_id", "card_id", "amount", "use_chip", "merchant_id", "merchant_city",
@@ -75,13 +75,13 @@ def typed_transactions(raw: DataFrame) -> DataFrame:
         zip_text("zip").alias("zip"),
         F.col("mcc").cast("int").alias("mcc"),
         "errors",
-    ).distinct()
+    ).transform(one_per_id)
 
 
 def quarantined_transactions(raw: DataFrame) -> DataFrame:
     """Rows that failed validation: their raw text columns and the reason, each id once."""
     checked = validate_transactions(raw).where(F.col("reason").isNotNull())
-    return checked.select(*raw.columns, "reason").distinct()
+    return one_per_id(checked.select(*raw.columns, "reason"))
 
 
 def write_transactions(raw: DataFrame, out_dir: str) -> IngestResult:
