@@ -182,22 +182,27 @@ def approx_indicator_percentiles(tx: DataFrame, percents: tuple[int, int] = (95,
     return out
 
 
-def card_day_table(tx: DataFrame) -> DataFrame:
-    """One row per (card_id, day) with every daily indicator.
+CARD_DAY_INPUT = ("card_id", "day", "amount", "is_error", "city")
 
-    Columns: card_id, day, n_tx, spend (positive amounts, null when none),
-    n_errors, net_amount, n_amounts (non-null amounts), n_cities (distinct
-    in-person cities, 0 when none).  Rows with an unreadable date form one
-    group with a null day, so card totals stay complete; daily measures skip it.
+
+def card_day_city_table(rows: DataFrame) -> DataFrame:
+    """Per (card_id, day, in-person city or null) partial counts, from one-per-id ``rows``.
+
+    ``rows`` carries the columns of ``CARD_DAY_INPUT``.  Both the card-day
+    table and the per-card city counts derive from this one aggregate, so a
+    query needing both shuffles the transactions once.
     """
-    rows = unique_rows(tx, "card_id", "day", "amount", "is_error", "city")
-    per_city = rows.groupBy("card_id", "day", "city").agg(
+    return rows.groupBy("card_id", "day", "city").agg(
         F.count(F.lit(1)).alias("n_tx"),
         F.sum(positive_amount()).alias("spend"),
         F.count_if("is_error").alias("n_errors"),
         F.sum("amount").alias("net_amount"),
         F.count("amount").alias("n_amounts"),
     )
+
+
+def card_days_from_partials(per_city: DataFrame) -> DataFrame:
+    """Roll the (card, day, city) partials up to one row per (card_id, day)."""
     return per_city.groupBy("card_id", "day").agg(
         F.sum("n_tx").alias("n_tx"),
         F.sum("spend").cast("decimal(18,2)").alias("spend"),
@@ -208,14 +213,20 @@ def card_day_table(tx: DataFrame) -> DataFrame:
     )
 
 
-def card_table(tx: DataFrame) -> DataFrame:
-    """One row per card with totals, daily peaks and whole-history cities.
+def card_day_table(tx: DataFrame) -> DataFrame:
+    """One row per (card_id, day) with every daily indicator.
 
-    Columns: card_id, n_tx, total_amount, avg_amount, active_days, n_cities,
-    n_errors, tx_per_day, error_pct, error_units (rate in hundredths),
-    max_day_tx, max_day_spend, max_day_cities.
+    Columns: card_id, day, n_tx, spend (positive amounts, null when none),
+    n_errors, net_amount, n_amounts (non-null amounts), n_cities (distinct
+    in-person cities, 0 when none).  Rows with an unreadable date form one
+    group with a null day, so card totals stay complete; daily measures skip it.
     """
-    days = card_day_table(tx)
+    return card_days_from_partials(card_day_city_table(unique_rows(tx, *CARD_DAY_INPUT)))
+
+
+def card_table_from_partials(per_city: DataFrame) -> DataFrame:
+    """One row per card with totals, daily peaks and whole-history cities, from the partials."""
+    days = card_days_from_partials(per_city)
     has_day = F.col("day").isNotNull()
     cards = days.groupBy("card_id").agg(
         F.sum("n_tx").alias("n_tx"),
@@ -227,7 +238,9 @@ def card_table(tx: DataFrame) -> DataFrame:
         F.max(F.when(has_day, F.col("spend"))).alias("max_day_spend"),
         F.max(F.when(has_day & (F.col("n_cities") > 0), F.col("n_cities"))).alias("max_day_cities"),
     )
-    cities = card_city_counts(tx)
+    cities = (
+        per_city.where(F.col("city").isNotNull()).groupBy("card_id").agg(F.count_distinct("city").alias("n_cities"))
+    )
     return cards.join(cities, "card_id", "left").select(
         "card_id",
         "n_tx",
@@ -245,6 +258,16 @@ def card_table(tx: DataFrame) -> DataFrame:
     )
 
 
+def card_table(tx: DataFrame) -> DataFrame:
+    """One row per card with totals, daily peaks and whole-history cities, from one de-duplication.
+
+    Columns: card_id, n_tx, total_amount, avg_amount, active_days, n_cities,
+    n_errors, tx_per_day, error_pct, error_units (rate in hundredths),
+    max_day_tx, max_day_spend, max_day_cities.
+    """
+    return card_table_from_partials(card_day_city_table(unique_rows(tx, *CARD_DAY_INPUT)))
+
+
 # Reference statements (DuckDB) over the raw tables, one per query above.
 
 CARD_DAY_COUNTS_SQL = f"""WITH {TX_CTE}

@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType
 from cardlens.functions.columns import WEEKDAY_NAMES, decimal_mean, pct, round_ratio
 from cardlens.functions.quantiles import exact_percentile
 from cardlens.functions.sql import CATEGORY_CTE, TX_CTE, pct_sql, ratio_sql
-from cardlens.operators import categories, errors, profiling, temporal
+from cardlens.operators import categories, errors, profiling
 from cardlens.operators.amounts import BANDS, amount_band
 from cardlens.operators.indicators import error_counts, positive_amount
 from cardlens.operators.prepare import one_per_id, transactions, unique_rows
