@@ -58,21 +58,26 @@ def cards_per_client(tx: DataFrame) -> DataFrame:
     return c.select(round_ratio("cards", "clients", 1).alias("ratio"))
 
 
+def missing_flags(raw: DataFrame) -> dict[str, Column]:
+    """Per column, whether a value is missing: null, or exactly empty text for text columns."""
+    flags = {}
+    for field in raw.schema.fields:
+        c = F.col(field.name)
+        flags[field.name] = (c.isNull() | (c == "")) if isinstance(field.dataType, StringType) else c.isNull()
+    return flags
+
+
 def missing_profile_full(raw: DataFrame) -> DataFrame:
     """``(column_name, n_missing, pct)`` for every column, copies counted once.
 
-    A value is missing when null or, for text columns, exactly empty text.
+    Each column is reduced to its missing flag before copies are removed, so
+    the de-duplication shuffle moves one id and a few bits per row rather
+    than every raw text value.
     """
-    rows = one_per_id(raw)
-    checks = []
-    for field in raw.schema.fields:
-        c = F.col(field.name)
-        missing = c.isNull() | (c == "") if isinstance(field.dataType, StringType) else c.isNull()
-        checks.append(F.count_if(missing).alias(field.name))
-    counts = rows.agg(F.count(F.lit(1)).alias("__rows"), *checks)
-    entries = [
-        F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).alias("n_missing")) for f in raw.schema.fields
-    ]
+    flags = missing_flags(raw)
+    rows = one_per_id(raw.select("id", *[f.alias(f"m_{name}") for name, f in flags.items()]))
+    counts = rows.agg(F.count(F.lit(1)).alias("__rows"), *[F.count_if(f"m_{name}").alias(name) for name in flags])
+    entries = [F.struct(F.lit(name).alias("column_name"), F.col(name).alias("n_missing")) for name in flags]
     return counts.select(_rows(entries).alias("e"), "__rows").select(
         "e.column_name", "e.n_missing", pct("e.n_missing", "__rows").alias("pct")
     )
@@ -89,8 +94,9 @@ def _share(rows: DataFrame, condition: Column) -> DataFrame:
 
 
 def non_positive_share(tx: DataFrame) -> DataFrame:
-    """``(n, pct)`` of transactions with amount at or below 0."""
-    return _share(unique_rows(tx, "amount"), F.col("amount") <= 0)
+    """``(n, pct)`` of transactions with amount at or below 0 (an unreadable amount counts only in the total)."""
+    flag = F.coalesce(F.col("amount") <= 0, F.lit(False)).alias("flag")
+    return _share(one_per_id(tx.select("id", flag)), F.col("flag"))
 
 
 def error_share(tx: DataFrame) -> DataFrame:
@@ -121,27 +127,31 @@ QUALITY_CHECKS = ("non_positive_amount", "missing_mcc", "error", "missing_state"
 
 def quality_summary(tx: DataFrame) -> DataFrame:
     """``(issue, n, pct)``: five checks, always five rows; a row can have several issues."""
-    rows = unique_rows(tx, "amount", "mcc", "is_error", "merchant_state", "zip")
     checks = {
-        "non_positive_amount": F.col("amount") <= 0,
+        "non_positive_amount": F.coalesce(F.col("amount") <= 0, F.lit(False)),
         "missing_mcc": F.col("mcc").isNull(),
         "error": F.col("is_error"),
         "missing_state": F.col("merchant_state").isNull(),
         "missing_zip": F.col("zip").isNull(),
     }
-    c = rows.agg(F.count(F.lit(1)).alias("total"), *[F.count_if(v).alias(k) for k, v in checks.items()])
+    rows = one_per_id(tx.select("id", *[v.alias(k) for k, v in checks.items()]))
+    c = rows.agg(F.count(F.lit(1)).alias("total"), *[F.count_if(k).alias(k) for k in checks])
     entries = [F.struct(F.lit(k).alias("issue"), F.col(k).alias("n")) for k in QUALITY_CHECKS]
     return c.select(_rows(entries).alias("e"), "total").select("e.issue", "e.n", pct("e.n", "total").alias("pct"))
 
 
 def missing_location_by_channel(tx: DataFrame) -> DataFrame:
     """``(is_online, n, n_no_state, n_no_zip)``: where missing state and zip come from."""
-    rows = unique_rows(tx, "merchant_city", "merchant_state", "zip")
-    online = F.coalesce(F.col("merchant_city") == "ONLINE", F.lit(False))
-    return rows.groupBy(online.alias("is_online")).agg(
+    rows = one_per_id(tx.select(
+        "id",
+        F.coalesce(F.col("merchant_city") == "ONLINE", F.lit(False)).alias("is_online"),
+        F.col("merchant_state").isNull().alias("no_state"),
+        F.col("zip").isNull().alias("no_zip"),
+    ))
+    return rows.groupBy("is_online").agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("merchant_state").isNull()).alias("n_no_state"),
-        F.count_if(F.col("zip").isNull()).alias("n_no_zip"),
+        F.count_if("no_state").alias("n_no_state"),
+        F.count_if("no_zip").alias("n_no_zip"),
     )
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from cardlens.functions.columns import WEEKDAY_NAMES, decimal_mean, pct, round_ratio
 from cardlens.functions.quantiles import exact_percentile
@@ -31,22 +30,22 @@ def _explode(entries: list[Column]) -> Column:
 
 def exploration_metrics(raw: DataFrame) -> DataFrame:
     """``(metric, value)``: sizes, entities, ratios, two quality shares and missing counts, one aggregate."""
-    rows = one_per_id(raw)
     amount = F.regexp_replace("amount", r"\$", "").try_cast("decimal(18,2)")
-    err = F.col("errors").isNotNull() & (F.col("errors") != "")
-    missing = {}
-    for f in raw.schema.fields:
-        c = F.col(f.name)
-        test = c.isNull() | (c == "") if isinstance(f.dataType, StringType) else c.isNull()
-        missing[f.name] = F.count_if(test)
+    missing = profiling.missing_flags(raw)
+    rows = one_per_id(raw.select(
+        "id", "client_id", "card_id", "merchant_id",
+        F.coalesce(amount <= 0, F.lit(False)).alias("non_positive"),
+        (F.col("errors").isNotNull() & (F.col("errors") != "")).alias("error"),
+        *[f.alias(f"m_{name}") for name, f in missing.items()],
+    ))
     agg = rows.agg(
         F.count(F.lit(1)).alias("n_tx"),
         F.count_distinct("client_id").alias("n_clients"),
         F.count_distinct("card_id").alias("n_cards"),
         F.count_distinct("merchant_id").alias("n_merchants"),
-        F.count_if(amount <= 0).alias("n_non_positive"),
-        F.count_if(err).alias("n_error"),
-        *[m.alias(f"missing_{name}") for name, m in missing.items()],
+        F.count_if("non_positive").alias("n_non_positive"),
+        F.count_if("error").alias("n_error"),
+        *[F.count_if(f"m_{name}").alias(f"missing_{name}") for name in missing],
     )
     metrics = {
         "n_tx": F.col("n_tx"),
