@@ -67,3 +67,23 @@ def unique_rows(tx: DataFrame, *columns: str) -> DataFrame:
     """One row per transaction id, projected to ``id`` and ``columns`` (see ``one_per_id``)."""
     cols = ["id", *[c for c in columns if c != "id"]]
     return one_per_id(tx.select(*cols))
+
+
+def positive(tx: DataFrame) -> DataFrame:
+    """Transactions with an amount above 0 (refunds, zeros and unreadable amounts dropped)."""
+    return tx.where(F.col("amount") > 0)
+
+
+def failed(tx: DataFrame) -> DataFrame:
+    """Transactions that carry a payment error."""
+    return tx.where(F.col("is_error"))
+
+
+def in_person(tx: DataFrame) -> DataFrame:
+    """Transactions made in a named city (not online, city known)."""
+    return tx.where(F.col("city").isNotNull())
+
+
+def preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows, in ``order_by`` order when given (a distributed top-k), else any ``n``."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)

@@ -51,8 +51,16 @@ def read_city_points(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a header CSV export; with no schema the types are inferred (an extra pass)."""
-    reader = spark.read.option("header", True)
+    """Read a header CSV export; with no schema the types are inferred (an extra pass).
+
+    Leading and trailing spaces are kept: city names that differ only by a
+    trailing space are different values in the source.
+    """
+    reader = (
+        spark.read.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     return reader.schema(schema).option("mode", "PERMISSIVE").csv(path)
@@ -65,7 +73,7 @@ def read_code_dictionary(spark: SparkSession, path: str) -> DataFrame:
     per key, then exploded, so the schema stays fixed whatever the codes.  The
     dictionary is a small reference file (about a hundred codes).
     """
-    text = spark.read.option("wholetext", True).text(path)
+    text = spark.read.text(path, wholetext=True)
     parsed = text.select(F.from_json("value", MapType(StringType(), StringType())).alias("codes"))
     return parsed.select(F.explode("codes").alias("code", "category"))
 
