@@ -1,19 +1,23 @@
 """Card-day indicators and daily alerts kept current from a transaction stream.
 
-The stream is read with Structured Streaming.  Each transaction gets an
-event instant (its wall-clock time read as UTC seconds, so day windows line
-up with calendar days in any session zone).  A 5-day watermark admits rows
-up to 5 days late; within it, re-delivered copies are dropped by id
-(``dropDuplicatesWithinWatermark``), and rows are counted per card and day
-window with the state kept in the checkpoint, so a stopped query resumes
-where it left off and never counts a transaction twice.
-
-Updated card-days leave each micro-batch in update mode and are written to a
-kept table by ``foreachBatch``: batch ``n`` overwrites its own folder, so a
-batch replayed after a failure rewrites the same rows, and readers keep for
-each (card, day) the row of the highest batch, which carries the current
-totals.  State older than the watermark is dropped, so memory stays bounded
-by about a week of card-days however long the stream runs.
+Transactions are read with Structured Streaming.  Two ways of keeping the
+card-day table are offered:
+
+* ``start_card_day_stream`` (the default) hands every micro-batch to the
+  idempotent card-day merge of ``cardlens.sources.upsert`` through
+  ``foreachBatch``.  The stream's checkpoint numbers the micro-batches and
+  the merge commits each number once, so a restart resumes without double
+  counting, a re-delivered copy is recognised by its id at any delay, and a
+  row counts however late it arrives.  State lives in tables on shared
+  storage, not in executor memory.
+* ``start_windowed_card_day_stream`` keeps the counts in Spark's state store
+  instead: a watermark admits rows up to ``lateness`` late, copies are
+  dropped by id within it, and rows are counted per card and day window in
+  update mode.  Memory stays bounded by the watermark, but a row later than
+  the bound is dropped, so it suits feeds that honour the bound.
+
+Each transaction's event instant is its wall-clock time read as UTC
+seconds, so day windows line up with calendar days in any session zone.
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardlens.functions.columns import epoch_seconds
 from cardlens.operators.prepare import transactions
 from cardlens.plans.storage import exists
+from cardlens.sources import upsert
 from cardlens.sources.schemas import RAW_TRANSACTIONS
 
 LATENESS = "5 days"
@@ -41,11 +46,12 @@ class StreamPaths:
 
 
 def read_transaction_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw transactions arriving as Parquet files in ``source_dir``, oldest file first."""
+    """Raw transactions arriving as Parquet files anywhere under ``source_dir``, oldest file first."""
     return (
         spark.readStream.schema(RAW_TRANSACTIONS)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", False)
+        .option("recursiveFileLookup", True)
         .parquet(source_dir)
     )
 
@@ -70,24 +76,45 @@ def _write_batch(table: str):
     return write
 
 
+def _merge_batch(table: str):
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        upsert.merge_card_days(batch.sparkSession, table, batch, batch_id)
+
+    return merge
+
+
+def _start(writer, checkpoint: str, interval: str | None) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
+    return writer.start()
+
+
 def start_card_day_stream(raw_stream: DataFrame, paths: StreamPaths, interval: str | None = None) -> StreamingQuery:
-    """Start the query that keeps the card-day table at ``paths.table`` current.
+    """Start the query that merges each micro-batch into the kept card-day table at ``paths.table``.
 
     With no ``interval`` the query processes what has arrived and stops
     (``availableNow``); otherwise it keeps running with that trigger interval.
     """
-    writer = (
-        card_day_updates(raw_stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(_write_batch(paths.table))
-        .option("checkpointLocation", paths.checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
-    return writer.start()
+    return _start(raw_stream.writeStream.foreachBatch(_merge_batch(paths.table)), paths.checkpoint, interval)
+
+
+def start_windowed_card_day_stream(
+    raw_stream: DataFrame, paths: StreamPaths, interval: str | None = None, lateness: str = LATENESS
+) -> StreamingQuery:
+    """Start the watermark-bounded variant; read its table with ``kept_windowed_card_days``."""
+    updates = card_day_updates(raw_stream, lateness).writeStream.outputMode("update")
+    return _start(updates.foreachBatch(_write_batch(paths.table)), paths.checkpoint, interval)
 
 
 def kept_card_days(spark: SparkSession, table: str) -> DataFrame:
-    """The kept card-day table: per (card_id, day), the totals of the latest batch that updated it."""
+    """``(card_id, day, n_tx, spend, n_errors)`` of the kept table of ``start_card_day_stream``."""
+    if not upsert.merged_batches(spark, table):
+        return spark.createDataFrame([], "card_id bigint, day date, n_tx bigint, spend decimal(18,2), n_errors bigint")
+    return upsert.kept_card_days(spark, table).select("card_id", "day", "n_tx", "spend", "n_errors")
+
+
+def kept_windowed_card_days(spark: SparkSession, table: str) -> DataFrame:
+    """The windowed variant's table: per (card_id, day), the totals of the latest batch that updated it."""
     if not exists(spark, table):
         return spark.createDataFrame([], "card_id bigint, day date, n_tx bigint, spend decimal(18,2), n_errors bigint")
     rows = spark.read.parquet(table)
