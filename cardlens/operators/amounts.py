@@ -62,8 +62,8 @@ def amount_bands(tx: DataFrame) -> DataFrame:
     for no, name, _ in BANDS:
         label = F.when(F.col("band_no") == no, F.lit(name)).otherwise(label)
     # four rows at most: the unpartitioned window is bounded
-    total = F.sum("n").over(Window.partitionBy())
-    return counts.select("band_no", label.alias("band"), "n", pct("n", total).alias("pct"))
+    counts = counts.withColumn("total", F.sum("n").over(Window.partitionBy()))
+    return counts.select("band_no", label.alias("band"), "n", pct("n", "total").alias("pct"))
 
 
 def high_amount_share(tx: DataFrame, threshold: float = 200, rare_below: float = 10) -> DataFrame:

@@ -103,8 +103,8 @@ def top_categories_by_avg_amount(tx: DataFrame, codes_raw: DataFrame, k: int = 1
 def category_error_share(tx: DataFrame, codes_raw: DataFrame, k: int = 10) -> DataFrame:
     """``(rank, merchant_category, n_errors, avg_amount, pct)``: share of all failed payments."""
     stats = category_stats(tx, codes_raw, errors_only=True)
-    total = F.sum("n_errors").over(Window.partitionBy())
-    stats = stats.withColumn("pct", pct("n_errors", total))
+    stats = stats.withColumn("total", F.sum("n_errors").over(Window.partitionBy()))
+    stats = stats.withColumn("pct", pct("n_errors", "total"))
     return _top(stats, k, F.desc("n_errors")).select(
         "rank", "merchant_category", "n_errors", decimal_mean("total_amount", "n_amounts").alias("avg_amount"), "pct"
     )
@@ -114,8 +114,8 @@ def category_error_rate(tx: DataFrame, codes_raw: DataFrame) -> DataFrame:
     """``(merchant_category, n_tx, n_errors, error_pct, lift)`` against the overall error rate."""
     stats = category_stats(tx, codes_raw)
     everything = Window.partitionBy()
-    all_tx = F.sum("n_tx").over(everything)
-    all_err = F.sum("n_errors").over(everything)
+    stats = stats.withColumns({"all_tx": F.sum("n_tx").over(everything), "all_err": F.sum("n_errors").over(everything)})
+    all_tx, all_err = F.col("all_tx"), F.col("all_err")
     lift = round_ratio(
         F.col("n_errors").cast("decimal(38,0)") * all_tx, F.col("n_tx").cast("decimal(38,0)") * all_err, 2
     )

@@ -126,8 +126,8 @@ def daily_city_distribution(tx: DataFrame) -> DataFrame:
     bucket = F.when(F.col("n_cities") >= 4, F.lit("4+")).otherwise(F.col("n_cities").cast("string"))
     counts = days.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
     # at most four rows: an unpartitioned window is bounded
-    total = F.sum("n").over(Window.partitionBy())
-    return counts.select("bucket", "n", pct("n", total).alias("pct"))
+    counts = counts.withColumn("total", F.sum("n").over(Window.partitionBy()))
+    return counts.select("bucket", "n", pct("n", "total").alias("pct"))
 
 
 def top_card_days_by_count(tx: DataFrame, k: int = 10) -> DataFrame:

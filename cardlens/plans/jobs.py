@@ -85,7 +85,7 @@ def amount_time_report(tx: DataFrame) -> DataFrame:
     """``(section, label, n, value)`` with sections stat, band, hour and weekday."""
     rows = unique_rows(tx, "amount", "hour", "ts")
     positive = rows.where(F.col("amount") > 0)
-    n_pos = positive.agg(F.count(F.lit(1))).scalar()
+    n_pos = F.col("n_pos")
     stats = positive.agg(
         F.count(F.lit(1)).alias("n"),
         decimal_mean(F.sum("amount"), F.count(F.lit(1))).alias("mean"),
@@ -102,15 +102,21 @@ def amount_time_report(tx: DataFrame) -> DataFrame:
     label = F.lit(None).cast("string")
     for no, name, _ in BANDS:
         label = F.when(F.col("band_no") == no, F.lit(name)).otherwise(label)
-    bands = positive.groupBy(amount_band().alias("band_no")).agg(F.count(F.lit(1)).alias("n")).select(
+    band_counts = positive.groupBy(amount_band().alias("band_no")).agg(F.count(F.lit(1)).alias("n"))
+    bands = band_counts.withColumn("n_pos", positive.agg(F.count(F.lit(1))).scalar()).select(
         F.lit("band").alias("section"), label.alias("label"), "n", pct("n", n_pos).alias("value")
     )
-    total = rows.agg(F.count(F.lit(1))).scalar()
-    hours = rows.where(F.col("hour").isNotNull()).groupBy("hour").agg(F.count(F.lit(1)).alias("n")).select(
+    all_rows = rows.agg(F.count(F.lit(1))).scalar()
+    total = F.col("total")
+    hours = rows.where(F.col("hour").isNotNull()).groupBy("hour").agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "total", all_rows
+    ).select(
         F.lit("hour").alias("section"), F.col("hour").cast("string").alias("label"), "n", pct("n", total).alias("value")
     )
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
-    days = rows.where(F.col("ts").isNotNull()).groupBy(F.dayofweek("ts").alias("wd")).agg(F.count(F.lit(1)).alias("n")).select(
+    days = rows.where(F.col("ts").isNotNull()).groupBy(F.dayofweek("ts").alias("wd")).agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "total", all_rows
+    ).select(
         F.lit("weekday").alias("section"), F.element_at(names, F.col("wd")).alias("label"), "n", pct("n", total).alias("value")
     )
     return stat_rows.unionByName(bands).unionByName(hours).unionByName(days)
