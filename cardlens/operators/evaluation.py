@@ -168,6 +168,27 @@ def fraud_rate_by_channel(tx: DataFrame, raw_labels: DataFrame) -> DataFrame:
     return fraud_rate_by(tx, raw_labels, "use_chip")
 
 
+def merchant_risk(tx: DataFrame, raw_labels: DataFrame) -> DataFrame:
+    """``(merchant_id, n_tx, n_errors, error_pct, n_labelled, n_fraud, fraud_pct)`` for every merchant.
+
+    One pass: the transactions (one row per id) are left-joined to the labels
+    on the id, then aggregated per merchant with map-side partial
+    aggregation, so even the busiest merchant reaches the shuffle as one row
+    per task.
+    """
+    rows = unique_rows(tx, "merchant_id", "is_error").join(fraud_labels(raw_labels), "id", "left")
+    out = rows.groupBy("merchant_id").agg(
+        F.count(F.lit(1)).alias("n_tx"),
+        F.count_if("is_error").alias("n_errors"),
+        F.count("is_fraud").alias("n_labelled"),
+        F.count_if(F.coalesce(F.col("is_fraud"), F.lit(False))).alias("n_fraud"),
+    )
+    return out.select(
+        "merchant_id", "n_tx", "n_errors", round_ratio("n_errors", "n_tx", 2, 100).alias("error_pct"),
+        "n_labelled", "n_fraud", round_ratio("n_fraud", "n_labelled", 2, 100).alias("fraud_pct"),
+    )
+
+
 def suspicious_card_context(
     tx: DataFrame, cards_raw: DataFrame, holders_raw: DataFrame, th: Thresholds = DEFAULT
 ) -> DataFrame:
@@ -273,3 +294,10 @@ FRAUD_RATE_BY_CHANNEL_SQL = f"""WITH {TX_CTE}, {_LABELS_CTE},
 c AS (SELECT tx.use_chip, count(*) AS n_labelled, count(*) FILTER (WHERE lab.is_fraud) AS n_fraud
       FROM tx JOIN lab ON tx.id = lab.id GROUP BY tx.use_chip)
 SELECT use_chip, n_labelled, n_fraud, {pct_sql('n_fraud', 'n_labelled')} AS fraud_pct FROM c"""
+
+MERCHANT_RISK_SQL = f"""WITH {TX_CTE}, {_LABELS_CTE},
+c AS (SELECT tx.merchant_id, count(*) AS n_tx, count(*) FILTER (WHERE is_error) AS n_errors,
+             count(lab.is_fraud) AS n_labelled, count(*) FILTER (WHERE lab.is_fraud) AS n_fraud
+      FROM tx LEFT JOIN lab ON tx.id = lab.id GROUP BY tx.merchant_id)
+SELECT merchant_id, n_tx, n_errors, {pct_sql('n_errors', 'n_tx')} AS error_pct,
+       n_labelled, n_fraud, {pct_sql('n_fraud', 'n_labelled')} AS fraud_pct FROM c"""

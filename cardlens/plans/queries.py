@@ -382,6 +382,10 @@ def fraud_rate_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
     return evaluation.fraud_rate_by_channel(load_transactions(spark, base_dir), _labels(spark, base_dir))
 
 
+def merchant_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    return evaluation.merchant_risk(load_transactions(spark, base_dir), _labels(spark, base_dir))
+
+
 def suspicious_card_context(spark: SparkSession, base_dir: str) -> DataFrame:
     return evaluation.suspicious_card_context(
         load_transactions(spark, base_dir), readers.read_cards(spark, base_dir), readers.read_holders(spark, base_dir)
