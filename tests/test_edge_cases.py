@@ -262,3 +262,17 @@ def test_in_person_requires_exact_online(spark):
     rows = [tx_row(1, merchant_city="online"), tx_row(2, merchant_city="ONLINE "), tx_row(3, merchant_city="ONLINE")]
     got = {r.id: r.city for r in tx(spark, rows).select("id", "city").collect()}
     assert got == {1: "online", 2: "ONLINE ", 3: None}
+
+
+def test_ingest_splits_every_id_between_typed_and_quarantine(spark):
+    # made-up rows: a thousands comma, an impossible date, a copy, and two good rows
+    rows = [
+        tx_row(1, amount="$1,205.26"), tx_row(2, date="2021-02-30 10:00:00"), tx_row(3), tx_row(3),
+        tx_row(4, amount="$-3.10", zip=None),
+    ]
+    raw = raw_transactions(spark, rows)
+    typed = {r.id for r in ingest.typed_transactions(raw).collect()}
+    quarantined = {r.id: r.reason for r in ingest.quarantined_transactions(raw).collect()}
+    assert typed == {3, 4}
+    assert quarantined == {1: "unreadable amount", 2: "unreadable date"}
+    assert typed | set(quarantined) == {1, 2, 3, 4} and not typed & set(quarantined)
