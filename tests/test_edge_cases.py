@@ -215,7 +215,8 @@ def test_copies_count_once(spark):
 @pytest.mark.parametrize(
     "fn",
     [
-        profiling.entity_counts, profiling.entity_ratios, profiling.non_positive_share, profiling.error_share,
+        profiling.entity_counts, profiling.approx_entity_counts, profiling.entity_ratios,
+        profiling.non_positive_share, profiling.error_share,
         profiling.quality_summary, amounts.amount_stats, amounts.amount_median, amounts.high_amount_share,
         temporal.peak_trough, temporal.period_activity, indicators.card_day_count_stats,
         indicators.card_day_spend_stats, indicators.card_error_ratio_stats, indicators.indicator_percentiles,
