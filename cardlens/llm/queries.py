@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cardlens.llm.line_dedup import drop_repeated_lines
+from cardlens.llm.ngram_join import ngram_components
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -20,3 +21,8 @@ def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lines before and after dropping repeated ones, with a digest of each kept text."""
     cleaned = drop_repeated_lines(_table(spark, sf_dir, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def ngram_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The size of each document's shingle set and the smallest document it is linked to."""
+    return ngram_components(_table(spark, sf_dir, "documents"))
