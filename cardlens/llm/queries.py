@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from cardlens.llm.decontaminate import contamination, find_items
 from cardlens.llm.line_dedup import drop_repeated_lines
 from cardlens.llm.ngram_join import ngram_components
 
@@ -26,3 +27,17 @@ def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ngram_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The size of each document's shingle set and the smallest document it is linked to."""
     return ngram_components(_table(spark, sf_dir, "documents"))
+
+
+def decontaminate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of each document inside passages of benchmark items, and whether they contaminate it."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = contamination(find_items(docs, _table(spark, sf_dir, "benchmark")))
+    return found.select(
+        "row.doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
