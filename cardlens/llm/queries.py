@@ -15,6 +15,7 @@ from cardlens.llm.decontaminate import contamination, find_items
 from cardlens.llm.line_dedup import drop_repeated_lines
 from cardlens.llm.ngram_join import ngram_components
 from cardlens.llm.packing import pack_documents
+from cardlens.llm.toxicity import score_toxicity
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -53,3 +54,29 @@ def packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("tokens")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
+
+
+#: Labelled documents that may train the toxicity model, at most.
+TRAINING_LABELS = 10_000
+
+
+def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A toxicity score per document; a fifth of the documents, chosen by checksum, is held out of training."""
+    scored = score_toxicity(_table(spark, sf_dir, "documents").select("doc_id", "text"), training_documents(spark, sf_dir))
+    return scored.select(
+        "row.doc_id",
+        _held_out("row.doc_id").alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def _held_out(id_col: str):
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0
+
+
+def training_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Texts and toxicity labels for training: a bounded draw of the labels that are not held out."""
+    labels = _table(spark, sf_dir, "labels").where(F.col("toxic").isNotNull() & ~_held_out("doc_id"))
+    drawn = labels.orderBy(F.xxhash64("doc_id"), "toxic").limit(TRAINING_LABELS).select("doc_id", "toxic").distinct()
+    return _table(spark, sf_dir, "documents").select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
