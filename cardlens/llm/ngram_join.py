@@ -208,7 +208,7 @@ def ngram_components(
         .where("low != high AND n_rows > 2")
         .select("key", "n_rows")
     )
-    tiles = with_tiles(placed, written(apart, "ngram_apart"), "key", "node", TILE_ROWS).join(nodes.drop("keys"), "node")
+    tiles = with_tiles(placed.join(written(apart, "ngram_apart"), "key"), "node", TILE_ROWS).join(nodes.drop("keys"), "node")
     tiles = tiles.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
     missed = verified(tiles.mapInArrow(_tile_pairs(percent), "a long, b long").distinct())
 

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cardlens.llm.decontaminate import contamination, find_items
+from cardlens.llm.embedding_join import near_vectors
 from cardlens.llm.line_dedup import drop_repeated_lines
 from cardlens.llm.ngram_join import ngram_components
 from cardlens.llm.packing import pack_documents
@@ -80,3 +81,8 @@ def training_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     labels = _table(spark, sf_dir, "labels").where(F.col("toxic").isNotNull() & ~_held_out("doc_id"))
     drawn = labels.orderBy(F.xxhash64("doc_id"), "toxic").limit(TRAINING_LABELS).select("doc_id", "toxic").distinct()
     return _table(spark, sf_dir, "documents").select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+
+
+def embedding_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links of each vector to others of its label with a cosine of 0.93 or more."""
+    return near_vectors(_table(spark, sf_dir, "embeddings"))

@@ -27,21 +27,20 @@ def nested(df: DataFrame) -> DataFrame:
     return df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"))
 
 
-def with_tiles(rows: DataFrame, sizes: DataFrame, key: str, item: str, tile_rows: int) -> DataFrame:
+def with_tiles(rows: DataFrame, item: str, tile_rows: int) -> DataFrame:
     """Copy each row of a group to the tiles where it meets all others of the group.
 
-    ``sizes`` holds ``key`` and ``n_rows`` of each group.  A group is dealt
-    into slots of about ``tile_rows`` rows by a hash of ``item``; a tile is a
-    pair of slots, so any two rows meet in some tile and no task gets more
-    than about two slots at once.  Adds ``low``, ``high`` and ``slot``.
+    ``rows`` tells the size of its group in ``n_rows``; null stands for a
+    group of one tile.  A group is dealt into slots of about ``tile_rows``
+    rows by a hash of ``item``; a tile is a pair of slots, so any two rows
+    meet in some tile and no task gets more than about two slots at once.
+    Replaces ``n_rows`` by ``slot``, ``low`` and ``high``.
     """
-    slots = F.ceil(F.col("n_rows") / F.lit(tile_rows)).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("slots") - 1))
+    slots = F.coalesce(F.ceil(F.col("n_rows") / F.lit(tile_rows)), F.lit(1)).cast("int")
     return (
-        rows.join(sizes, key)
-        .withColumn("slots", slots)
+        rows.withColumn("slots", slots)
         .withColumn("slot", F.pmod(F.xxhash64(F.col(item), F.lit(11)), F.col("slots")).cast("int"))
-        .withColumn("other", other)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slots") - 1)))
         .withColumn("low", F.least("slot", "other"))
         .withColumn("high", F.greatest("slot", "other"))
         .drop("slots", "other", "n_rows")
