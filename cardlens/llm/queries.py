@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from cardlens.llm.chat import conversation_trees, read_conversations
 from cardlens.llm.decontaminate import contamination, find_items
 from cardlens.llm.embedding_join import near_vectors
 from cardlens.llm.line_dedup import drop_repeated_lines
@@ -86,3 +87,19 @@ def training_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def embedding_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Links of each vector to others of its label with a cosine of 0.93 or more."""
     return near_vectors(_table(spark, sf_dir, "embeddings"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations as training sequences, read them back and digest what each one holds."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    back = read_conversations(conversation_trees(conversations, tokenizer), tokenizer)
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    loss = F.array_join(F.transform("turns", lambda t: t["loss"]), "")
+    return back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(turns, 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
