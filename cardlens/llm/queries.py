@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from sentencepiece import SentencePieceProcessor
 
 from cardlens.llm.chat import conversation_trees, read_conversations
 from cardlens.llm.decontaminate import contamination, find_items
@@ -17,6 +18,8 @@ from cardlens.llm.embedding_join import near_vectors
 from cardlens.llm.line_dedup import drop_repeated_lines
 from cardlens.llm.ngram_join import ngram_components
 from cardlens.llm.packing import pack_documents
+from cardlens.llm.personal_data import KINDS, find_personal_data
+from cardlens.llm.token_counts import count_tokens, rank_scores
 from cardlens.llm.toxicity import score_toxicity
 
 
@@ -103,3 +106,25 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
         F.sha2(loss, 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts and places of personal data in each document."""
+    found = find_personal_data(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    base = F.filter("spans", lambda s: s["by_pattern"])
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    kinds = F.transform(base, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("row.doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tokens of each document under a unigram model over a public list of 32,000 pieces."""
+    model = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    ids = sorted(range(model.get_piece_size()), key=model.get_score, reverse=True)
+    pieces = [model.id_to_piece(i) for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
+    counted = count_tokens(_table(spark, sf_dir, "documents").select("doc_id", "text"), rank_scores(pieces))
+    return counted.select("row.doc_id", "n_tokens")
