@@ -8,6 +8,7 @@ be compared without moving texts.
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from sentencepiece import SentencePieceProcessor
@@ -19,11 +20,14 @@ from cardlens.llm.line_dedup import drop_repeated_lines
 from cardlens.llm.ngram_join import ngram_components
 from cardlens.llm.packing import pack_documents
 from cardlens.llm.personal_data import KINDS, find_personal_data
+from cardlens.llm.repeated_passages import repeated_passages
 from cardlens.llm.token_counts import count_tokens, rank_scores
 from cardlens.llm.toxicity import score_toxicity
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    # Python workers on this machine find the package where this process found it
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[2]))
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
@@ -128,3 +132,8 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     pieces = [model.id_to_piece(i) for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
     counted = count_tokens(_table(spark, sf_dir, "documents").select("doc_id", "text"), rank_scores(pieces))
     return counted.select("row.doc_id", "n_tokens")
+
+
+def suffix_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with others."""
+    return repeated_passages(_table(spark, sf_dir, "documents"))
