@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -11,23 +13,30 @@ from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
 from cardlens.llm.tables import in_groups
-from cardlens.llm.text import utf8
+from cardlens.llm.text import chunks, utf8
 
 #: Documents that are packed together, on average.
 GROUP_DOCS = 2048
 #: Distinct words whose tokens a worker remembers; bounds its memory.
-REMEMBERED = 600_000
+REMEMBERED = 1_500_000
+
+
+#: How byte-level tokenizers write a byte: printable ones as themselves, the others from U+0100 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_CHARS = {b: b for b in _PRINTABLE} | {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
 
 
 class WordTokens:
     """Tokenises texts word by word, and each distinct word once.
 
-    Gives the tokens of the whole text for tokenizers that drop white space
-    and never join text across it.
+    Gives the tokens of the whole text for byte-level tokenizers that fold
+    case, drop white space and take a run of letters as one unit.  Such runs
+    go straight to the tokenizer's model; other words take the full way.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
         self.forget()
 
     def forget(self) -> None:
@@ -36,18 +45,24 @@ class WordTokens:
         self.starts = np.zeros(0, np.int64)
         self.lengths = np.zeros(0, np.int64)
 
-    def learn(self, words: list[bytes]) -> None:
+    def one(self, word: str) -> list[int]:
+        """Tokens of a word, with a closing comma or full stop taken apart from letters before it."""
+        letters = word.rstrip(",.") if word[-2:-1].isalpha() else word
+        if not (letters.isalpha() and letters.islower() and is_normalized("NFC", letters)):
+            return self.tokenizer.encode(word, add_special_tokens=False).ids
+        units = letters.encode().decode("latin-1").translate(_BYTE_CHARS), word[len(letters) :]
+        return [token.id for unit in units if unit for token in self.model.tokenize(unit)]
+
+    def learn(self, words: set[bytes]) -> None:
         if len(self.number) + len(words) > REMEMBERED:
             self.forget()
         new = [w for w in words if w not in self.number]
-        if not new:
-            return
-        found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)]
+        found = [self.one((w if b"<" in w else w.lower()).decode()) for w in new]  # special tokens are case-sensitive
         self.number.update(zip(new, range(len(self.number), len(self.number) + len(new)), strict=True))
         lengths = np.array([len(x) for x in found], np.int64)
         self.starts = np.concatenate((self.starts, len(self.tokens) + np.cumsum(lengths) - lengths))
         self.lengths = np.concatenate((self.lengths, lengths))
-        self.tokens = np.concatenate((self.tokens, np.fromiter((i for x in found for i in x), np.uint32, int(lengths.sum()))))
+        self.tokens = np.concatenate((self.tokens, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))))
 
     def encode(self, text: bytes) -> np.ndarray:
         words = np.fromiter(map(self.number.__getitem__, text.split()), np.int64)
@@ -58,9 +73,9 @@ class WordTokens:
 
     def encode_all(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         """Tokens of each text, in order."""
-        for start in range(0, len(texts), 256):
-            part = texts[start : start + 256]
-            self.learn(list(set().union(*(text.split() for text in part))))
+        for start, end in chunks(texts):
+            part = texts[start:end]
+            self.learn(set().union(*(text.split() for text in part)))
             yield from map(self.encode, part)
 
 
