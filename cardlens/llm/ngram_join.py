@@ -22,6 +22,8 @@ from cardlens.llm.text import Remembered, chunks, lists, mixed, shingle_sets, ut
 KEYS, AGREE = 40, 4
 #: Rows of one tile slot; a task compares at most two slots at once.
 TILE_ROWS = 2048
+#: Ids (8 bytes each) that are sent to every task at most; more are joined by a shuffle of the texts.
+BROADCAST_IDS = 1_000_000
 
 _DRAWN = np.random.default_rng(20)
 _FACTORS = (_DRAWN.integers(0, 2**31, KEYS * AGREE, dtype=np.uint32) << np.uint32(1)) | np.uint32(1)
@@ -187,7 +189,9 @@ def ngram_components(
 
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = written(pairs, "ngram_pairs")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+        wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "ngram_wanted")
+        if wanted.count() <= BROADCAST_IDS:
+            wanted = F.broadcast(wanted)
         texts = written(source.join(wanted, "doc").distinct(), "ngram_texts")
         sides = pairs.join(texts.select(F.col("doc").alias("b"), F.col("text").alias("text_b")), "b")
         sides = sides.join(texts.select(F.col("doc").alias("a"), F.col("text").alias("text_a")), "a")
