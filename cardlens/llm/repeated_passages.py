@@ -41,7 +41,8 @@ def kept_suffixes(hashes: np.ndarray, key_words: int) -> tuple[np.ndarray, np.nd
     least = sliding_window_view(ranks, WINDOW).argmin(axis=1) + np.arange(len(ranks) - WINDOW + 1)
     kept = np.unique(least)
     kept = kept[kept < len(keys)]
-    return kept, keys[kept]
+    fresh = np.concatenate(([True], keys[kept][1:] != keys[kept][:-1]))[: len(kept)]  # one of a word repeated over and over
+    return kept[fresh], keys[kept[fresh]]
 
 
 def _suffixes(key_words: int):
@@ -74,12 +75,13 @@ def _extended(min_words: int):
         for batch in batches:
             rows = []
             texts = zip(utf8(batch.column("text")), utf8(batch.column("other_text")), strict=True)
-            for i, ((one, other), shift) in enumerate(zip(texts, batch.column("shift").to_pylist(), strict=True)):
+            for i, ((one, other), shifts) in enumerate(zip(texts, batch.column("shifts").to_pylist(), strict=True)):
                 a, b = hashes[one], hashes[other]
-                low, high = max(0, shift), min(len(a), len(b) + shift)
-                same = np.concatenate(([0], a[low:high] == b[low - shift : high - shift], [0])).astype(np.int8)
-                edges = np.flatnonzero(np.diff(same)).reshape(-1, 2) + low
-                rows += [(i, int(s), int(e), int(s) - shift) for s, e in edges if e - s >= min_words]
+                for shift in shifts:
+                    low, high = max(0, shift), min(len(a), len(b) + shift)
+                    same = np.concatenate(([0], a[low:high] == b[low - shift : high - shift], [0])).astype(np.int8)
+                    edges = np.flatnonzero(np.diff(same)).reshape(-1, 2) + low
+                    rows += [(i, int(s), int(e), int(s) - shift) for s, e in edges if e - s >= min_words]
             i, start, end, other_start = (pa.array([r[k] for r in rows], pa.int64()) for k in range(4))
             ids = batch.select(["doc", "other"]).take(i)
             yield pa.RecordBatch.from_arrays([*ids.columns, start, end, other_start], ["doc_id", "other_doc_id", "start", "end", "other_start"])
@@ -110,8 +112,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ends = shared.where("doc = first OR doc = last").groupBy("key", F.col("doc").alias("other")).agg(F.min("at").alias("other_at"))
     aligned = (
         shared.select("key", "doc", "at").join(written(ends, "passage_ends"), "key").where("doc != other")
-        .select("doc", "other", (F.col("at") - F.col("other_at")).alias("shift"))
-        .distinct()
+        .groupBy("doc", "other")
+        .agg(F.collect_set(F.col("at") - F.col("other_at")).alias("shifts"))
     )
     aligned = written(aligned, "passage_aligned")
     wanted = written(aligned.select(F.explode(F.array("doc", "other")).alias("doc")).distinct(), "passage_wanted")
