@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 ONLINE_CITY = "ONLINE"
 MONEY_TYPE = "decimal(18,2)"
 WIDE = "decimal(38,0)"
+PLAIN_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*$"
 TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 # English weekday names, Sunday first, matching dayofweek() = 1..7.
@@ -33,8 +34,9 @@ def _col(c: Column | str) -> Column:
 
 
 def money(c: Column | str, data_type: str = MONEY_TYPE) -> Column:
-    """Text money without its ``$`` signs, as a number; null when unreadable."""
-    return F.regexp_replace(_col(c), r"\$", "").try_cast(data_type)
+    """Text money without its ``$`` signs, as a number; null unless it is plain digits with an optional sign and decimals."""
+    digits = F.regexp_replace(_col(c), r"\$", "")
+    return F.when(digits.rlike(PLAIN_NUMBER), digits.try_cast(data_type))
 
 
 def event_time(c: Column | str) -> Column:

@@ -30,7 +30,7 @@ tx AS (
 # Category lookup: code text read as an integer.
 CATEGORY_CTE = """codes AS (
   SELECT TRY_CAST(code AS INTEGER) AS mcc_code, min(category) AS merchant_category FROM merchant_codes
-  WHERE TRY_CAST(code AS INTEGER) BETWEEN 0 AND 9999 GROUP BY 1
+  WHERE TRY_CAST(code AS INTEGER) IS NOT NULL GROUP BY 1
 )"""
 
 

@@ -1,10 +1,8 @@
 """Merchant categories: the code lookup, enrichment and category rankings.
 
-The dictionary maps four-digit category codes to names; several codes may
-share one name (``Airlines``), and rankings group by the *name*.  Because a
-code has four digits the lookup holds at most 10,000 rows, a bound that is
-enforced when it is built, so broadcasting it to every task is always safe
-however large the transaction table grows.
+The dictionary maps category codes to names; several codes may share one name
+(``Airlines``), and rankings group by the *name*.  Spark sends the lookup to
+every task when it is small and joins by a shuffle when it is not.
 """
 
 from __future__ import annotations
@@ -16,8 +14,6 @@ from cardlens.functions.columns import decimal_mean, pct, round_ratio
 from cardlens.functions.sql import CATEGORY_CTE, TX_CTE, pct_sql, ratio_sql
 from cardlens.operators.prepare import unique_rows
 
-MAX_CODE = 9999
-
 
 def category_codes(codes_raw: DataFrame) -> DataFrame:
     """``(mcc_code, merchant_category)``, one row per dictionary row; unreadable codes give null."""
@@ -28,15 +24,15 @@ def category_codes(codes_raw: DataFrame) -> DataFrame:
 
 
 def category_lookup(codes_raw: DataFrame) -> DataFrame:
-    """Join-ready lookup: one row per valid four-digit code (at most 10,000 rows)."""
-    codes = category_codes(codes_raw).where(F.col("mcc_code").between(0, MAX_CODE))
+    """Join-ready lookup: one row per readable code."""
+    codes = category_codes(codes_raw).where(F.col("mcc_code").isNotNull())
     return codes.groupBy("mcc_code").agg(F.min("merchant_category").alias("merchant_category"))
 
 
 def with_category(rows: DataFrame, codes_raw: DataFrame) -> DataFrame:
     """Add ``merchant_category`` to rows with an ``mcc`` column; unknown or null codes give null."""
     lookup = category_lookup(codes_raw).withColumnRenamed("mcc_code", "mcc")
-    return rows.join(F.broadcast(lookup), "mcc", "left")
+    return rows.join(lookup, "mcc", "left")
 
 
 def enrich_category(tx: DataFrame, codes_raw: DataFrame) -> DataFrame:

@@ -113,7 +113,7 @@ def refund_examples(tx: DataFrame, k: int = 5) -> DataFrame:
 def missing_mcc_share(tx: DataFrame, codes_raw: DataFrame) -> DataFrame:
     """``(n, pct, n_unknown, pct_unknown)``: rows with no code, and with a code the dictionary lacks."""
     known = category_lookup(codes_raw).select(F.col("mcc_code").alias("mcc"), F.lit(True).alias("known"))
-    rows = unique_rows(tx, "mcc").join(F.broadcast(known), "mcc", "left")
+    rows = unique_rows(tx, "mcc").join(known, "mcc", "left")
     c = rows.agg(
         F.count_if(F.col("mcc").isNull()).alias("n"),
         F.count_if(F.col("mcc").isNotNull() & F.col("known").isNull()).alias("n_unknown"),

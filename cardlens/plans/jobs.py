@@ -126,7 +126,7 @@ def amount_time_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFra
     """Write the amount and time report, one folder per section; return it."""
     report = amount_time_report(transactions(readers.read_transactions(spark, base_dir)))
     report.write.mode("errorifexists").partitionBy("section").parquet(out_dir)
-    return spark.read.parquet(out_dir).select("section", "label", "n", "value")
+    return spark.read.schema(report.schema).parquet(out_dir).select("section", "label", "n", "value")
 
 
 # ---------------------------------------------------------------- categories and errors
@@ -182,8 +182,9 @@ def category_error_job(spark: SparkSession, base_dir: str, out_dir: str) -> Data
     codes_raw = readers.read_merchant_codes(spark, base_dir)
     categories.category_codes(codes_raw).write.mode("errorifexists").parquet(f"{out_dir}/category_lookup")
     tx = transactions(readers.read_transactions(spark, base_dir))
-    category_error_report(tx, codes_raw).write.mode("errorifexists").partitionBy("ranking").parquet(f"{out_dir}/rankings")
-    return spark.read.parquet(f"{out_dir}/rankings").select(*RANKING_COLUMNS)
+    report = category_error_report(tx, codes_raw)
+    report.write.mode("errorifexists").partitionBy("ranking").parquet(f"{out_dir}/rankings")
+    return spark.read.schema(report.schema).parquet(f"{out_dir}/rankings").select(*RANKING_COLUMNS)
 
 
 # ---------------------------------------------------------------- screening

@@ -23,6 +23,7 @@ from cardlens.functions.sql import TX_CTE
 from cardlens.operators.categories import category_codes
 from cardlens.operators.evaluation import fraud_labels
 from cardlens.operators.prepare import one_per_id, zip_text
+from cardlens.sources.schemas import TRANSACTIONS
 
 TYPED_COLUMNS = (
     "id", "ts", "client_id", "card_id", "amount", "use_chip", "merchant_id", "merchant_city",
@@ -96,7 +97,7 @@ def write_transactions(raw: DataFrame, out_dir: str) -> IngestResult:
 
 def read_typed_transactions(spark, path: str) -> DataFrame:
     """The typed transaction table written by ``write_transactions`` (month partitions pruned by filters)."""
-    return spark.read.parquet(path).select(*TYPED_COLUMNS)
+    return spark.read.schema(TRANSACTIONS).parquet(path).select(*TYPED_COLUMNS)
 
 
 def month_year(c: str) -> Column:

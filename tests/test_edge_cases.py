@@ -9,7 +9,8 @@ from builders import raw_codes, raw_labels, raw_transactions, tx_row
 from cardlens.functions.columns import event_time, money, pct
 from cardlens.operators import amounts, categories, errors, evaluation, indicators, profiling, risk, screening, temporal
 from cardlens.operators.prepare import transactions
-from cardlens.sources import ingest
+from cardlens.plans import jobs
+from cardlens.sources import ingest, upsert
 from cardlens.sources.schemas import RAW_CARDS
 
 
@@ -277,3 +278,43 @@ def test_ingest_splits_every_id_between_typed_and_quarantine(spark):
     assert typed == {3, 4}
     assert quarantined == {1: "unreadable amount", 2: "unreadable date"}
     assert typed | set(quarantined) == {1, 2, 3, 4} and not typed & set(quarantined)
+
+
+def test_money_takes_plain_digits_only(spark):
+    rows = spark.createDataFrame([("$1e3",), ("$7d",), ("$NaN",), ("$-77.00",), ("$0.50",)], "v string")
+    assert [r[0] for r in rows.select(money("v")).collect()] == [None, None, None, Decimal("-77.00"), Decimal("0.50")]
+    assert [r[0] for r in rows.select(money("v", "double")).collect()] == [None, None, None, -77.0, 0.5]
+
+
+def test_long_category_codes_are_known(spark):
+    codes = raw_codes(spark, [("12345", "Ferries"), ("0742", "Vets")])
+    t = tx(spark, [tx_row(1, mcc=12345), tx_row(2, mcc=742), tx_row(3, mcc=99999)])
+    assert {r.id: r.merchant_category for r in categories.enrich_category(t, codes).collect()} == {1: "Ferries", 2: "Vets", 3: None}
+    assert profiling.missing_mcc_share(t, codes).first().n_unknown == 1
+
+
+def test_undated_rows_keep_their_cards_error_criterion(spark):
+    t = tx(spark, [tx_row(1, date="unreadable", errors="Bad PIN")])
+    assert risk.weighted_risk_score(t, raw_codes(spark, [("5411", "Shops")])).first().score == 2
+
+
+def test_undated_credential_failures_count_outside_the_window(spark):
+    t = tx(spark, [tx_row(1, errors="Bad PIN"), tx_row(2, errors="Bad CVV"), tx_row(3, date="unreadable", errors="Bad PIN")])
+    assert [tuple(r) for r in errors.credential_error_bursts(t).collect()] == [(1, 3, 2)]
+
+
+def test_jobs_return_empty_tables_for_empty_input(spark, tmp_path):
+    base = str(tmp_path / "in")
+    raw_transactions(spark, []).write.parquet(f"{base}/card_txns.parquet")
+    raw_codes(spark, []).write.parquet(f"{base}/merchant_codes.parquet")
+    written = ingest.write_transactions(raw_transactions(spark, []), str(tmp_path / "typed"))
+    assert ingest.read_typed_transactions(spark, written.typed).count() == 0
+    assert jobs.category_error_job(spark, base, str(tmp_path / "errors")).count() == 0
+    assert jobs.amount_time_job(spark, base, str(tmp_path / "amounts")).columns == ["section", "label", "n", "value"]
+
+
+def test_merge_after_a_batch_without_readable_dates(spark, tmp_path):
+    table = str(tmp_path / "kept")
+    assert upsert.merge_card_days(spark, table, raw_transactions(spark, [tx_row(1, date="unreadable")]), 0)
+    assert upsert.merge_card_days(spark, table, raw_transactions(spark, [tx_row(2)]), 1)
+    assert [r.n_tx for r in upsert.kept_card_days(spark, table).collect()] == [1]
