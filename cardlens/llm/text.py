@@ -10,7 +10,7 @@ import pyarrow as pa
 import xxhash
 
 #: Distinct words that a worker remembers before it starts over; bounds its memory, not what it processes.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 #: Bytes of text turned into words at once.
 CHUNK_BYTES = 4 << 20
 
