@@ -14,7 +14,7 @@ from cardlens.llm.tables import nested
 from cardlens.llm.text import chunks, utf8
 
 #: Nodes of a worker's trie at most; it then starts over, which bounds memory and not what is counted.
-MOST_NODES = 3_000_000
+MOST_NODES = 1_000_000
 #: Score of a character that no piece covers, and the mark that begins every word.
 UNKNOWN, START = -30.0, "▁"
 
@@ -34,7 +34,7 @@ class PieceTrie:
 
     def clear(self) -> None:
         self.counts: dict[bytes, int] = {}  # terminal counts of whole words
-        self.children: list[dict[str, int]] = [{}]
+        self.edges: dict[int, int] = {}  # child by node and character
         self.best: list[float] = [0.0]
         self.pieces: list[int] = [0]
 
@@ -43,7 +43,8 @@ class PieceTrie:
         word = START + word
         path, node = [0], 0
         for end, char in enumerate(word, 1):
-            child = self.children[node].get(char)
+            edge = node << 21 | ord(char)
+            child = self.edges.get(edge)
             if child is None:
                 score, count = -inf, 0
                 for start in range(max(0, end - self.longest), end):
@@ -53,8 +54,7 @@ class PieceTrie:
                         if total > score:
                             score, count = total, self.pieces[path[start]] + 1
                 child = len(self.best)
-                self.children[node][char] = child
-                self.children.append({})
+                self.edges[edge] = child
                 self.best.append(score)
                 self.pieces.append(count)
             path.append(child)
