@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from cardlens.llm.tables import nested
-from cardlens.llm.text import utf8
+from cardlens.llm.text import release_kept, utf8
 
 #: Bytes of text of one index; a longer document gets an index of its own.
 SHARD_BYTES = 8 << 20
@@ -161,6 +161,7 @@ def _search(phrases: Phrases):
     """Search one pass's phrases; spans and items of earlier passes are kept."""
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_kept()
         held: list[pa.RecordBatch] = []
         size = 0
         for batch in batches:

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from cardlens.llm.tables import nested, written
-from cardlens.llm.text import utf8
+from cardlens.llm.text import release_kept, utf8
 
 #: White space that a line's key loses at both ends.
 EDGES = b" \t\n\r\x0b\x0c"
@@ -22,6 +22,7 @@ def _long_lines(min_chars: int):
     """One row per line whose key has ``min_chars`` code points: its text's place, position and 128-bit key hash."""
 
     def lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_kept()
         for batch in batches:
             row, position, digests = [], [], []
             for i, text in enumerate(utf8(batch.column("text"))):

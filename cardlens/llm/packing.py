@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
 from cardlens.llm.tables import in_groups
-from cardlens.llm.text import chunks, utf8
+from cardlens.llm.text import chunks, kept, utf8
 
 #: Documents that are packed together, on average.
 GROUP_DOCS = 2048
@@ -79,15 +79,9 @@ class WordTokens:
             yield from map(self.encode, part)
 
 
-#: Tokenizers of this worker by the digest of their definition, kept from task to task.
-_WORKER_TOKENS: dict[bytes, WordTokens] = {}
-
-
 def word_tokens(definition: str) -> WordTokens:
-    key = xxhash.xxh3_128_digest(definition)
-    if key not in _WORKER_TOKENS:
-        _WORKER_TOKENS[key] = WordTokens(definition)
-    return _WORKER_TOKENS[key]
+    """The tokenizer of ``definition`` with the words it has seen, kept from task to task."""
+    return kept(("tokens", xxhash.xxh3_128_digest(definition)), lambda: WordTokens(definition))
 
 
 class FirstFit:

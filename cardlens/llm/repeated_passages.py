@@ -16,7 +16,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, functions as F
 
 from cardlens.llm.tables import written
-from cardlens.llm.text import WORD_HASHES, Remembered, chunks, mixed, utf8
+from cardlens.llm.text import Remembered, chunks, mixed, utf8, word_hashes
 
 #: Words whose hash ranks a position, and neighbouring positions of which the least is kept.
 GRAM, WINDOW = 8, 20
@@ -52,7 +52,7 @@ def _suffixes(key_words: int):
             for start, end in chunks(texts):
                 words = [text.lower().split() for text in texts[start:end]]
                 edges = np.cumsum([0, *map(len, words)])
-                flat = np.fromiter(map(WORD_HASHES.__getitem__, chain.from_iterable(words)), np.uint64, int(edges[-1]))
+                flat = np.fromiter(map(word_hashes().__getitem__, chain.from_iterable(words)), np.uint64, int(edges[-1]))
                 found = [kept_suffixes(flat[a:b], key_words) for a, b in zip(edges[:-1], edges[1:], strict=True)]
                 doc = np.repeat(np.arange(start, end), [len(kept) for kept, _ in found])
                 yield pa.RecordBatch.from_arrays(
@@ -71,7 +71,7 @@ def _extended(min_words: int):
     """Matches of at least ``min_words`` words along each alignment of two texts."""
 
     def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = Remembered(lambda text: np.fromiter(map(WORD_HASHES.__getitem__, text.lower().split()), np.uint64), 32)
+        hashes = Remembered(lambda text: np.fromiter(map(word_hashes().__getitem__, text.lower().split()), np.uint64), 32)
         for batch in batches:
             rows = []
             texts = zip(utf8(batch.column("text")), utf8(batch.column("other_text")), strict=True)

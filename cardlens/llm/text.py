@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterator, Sequence
 from itertools import chain
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,30 @@ class Remembered(dict):
         return value
 
 
-WORD_HASHES = Remembered(xxhash.xxh3_64_intdigest)
+_KEPT: dict[Hashable, Any] = {}
+
+
+def release_kept() -> None:
+    """Free what earlier tasks of this worker kept."""
+    if _KEPT:
+        _KEPT.clear()
+        pa.default_memory_pool().release_unused()
+
+
+def kept(key: Hashable, make: Callable[[], Any]) -> Any:
+    """The result of ``make``, kept for the worker's next tasks until one asks for another ``key``.
+
+    Workers serve one operation after another; keeping words for the last one only bounds their memory.
+    """
+    if key not in _KEPT:
+        release_kept()
+        _KEPT[key] = make()
+    return _KEPT[key]
+
+
+def word_hashes() -> Remembered:
+    """64-bit hashes of words, remembered from task to task."""
+    return kept("word hashes", lambda: Remembered(xxhash.xxh3_64_intdigest))
 
 
 def utf8(column: pa.Array) -> list[bytes]:
@@ -65,7 +89,7 @@ def shingle_sets(texts: Sequence[bytes], width: int = 5) -> list[np.ndarray]:
     """
     words = [text.lower().split() for text in texts]
     counts = [len(w) for w in words]
-    flat = np.fromiter(map(WORD_HASHES.__getitem__, chain.from_iterable(words)), np.uint64, sum(counts))
+    flat = np.fromiter(map(word_hashes().__getitem__, chain.from_iterable(words)), np.uint64, sum(counts))
     n = max(0, len(flat) - width + 1)
     rolled = np.zeros(n, np.uint64)
     for i in range(width):

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from cardlens.llm.tables import nested
-from cardlens.llm.text import chunks, utf8
+from cardlens.llm.text import chunks, kept, utf8
 
 #: Nodes of a worker's trie at most; it then starts over, which bounds memory and not what is counted.
 MOST_NODES = 1_000_000
@@ -81,14 +81,11 @@ def rank_scores(pieces: Iterable[str]) -> dict[str, float]:
     return {piece: -log(rank) - total for rank, piece in enumerate(listed, 1)}
 
 
-_WORKER_TRIES: dict[int, PieceTrie] = {}
-
-
 def _counter(scores: dict[str, float]):
-    key = hash(frozenset(scores.items()))
+    key = "trie", hash(frozenset(scores.items()))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = _WORKER_TRIES.setdefault(key, PieceTrie(scores))
+        trie = kept(key, lambda: PieceTrie(scores))
         for batch in batches:
             texts = utf8(batch.column("text"))
             counts = [n for start, end in chunks(texts) for n in trie.count(texts[start:end])]

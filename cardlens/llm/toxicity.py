@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from cardlens.llm.tables import nested
-from cardlens.llm.text import Remembered, chunks, utf8
+from cardlens.llm.text import Remembered, chunks, kept, utf8
 
 #: Hashed features of words; lengths of the word beginnings that count as features beside the word itself.
 FEATURES, BEGINNINGS = 1 << 18, (4, 5, 6)
@@ -105,8 +105,10 @@ def _sentences(text: bytes) -> Iterator[tuple[int, int]]:
 
 
 def _scorer(weights: np.ndarray, bias: float, threshold: float):
+    key = "word weights", xxhash.xxh3_128_digest(weights.tobytes())
+
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        worth = Remembered(lambda word: np.inf if word == b"." else float(weights[word_features(word)].sum()))
+        worth = kept(key, lambda: Remembered(lambda word: np.inf if word == b"." else float(weights[word_features(word)].sum())))
 
         def logits(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
             """Logit of each sentence and the number of sentences of each text."""
