@@ -177,6 +177,21 @@ def test_history_window_bounds(spark):
     assert got[3] == 10.0 and got[4] == 10.0 and got[2] is None and got[1] == 1000.0
 
 
+def test_history_of_a_busy_client(spark):
+    """Many payments a day, several in one second, on two days that lie 30 days apart."""
+    days = {"2024-01-01": 0, "2024-01-20": 19, "2024-01-31": 30}
+    moments = [(day, number, i * 7 // 3) for day, number in days.items() for i in range(400)]
+    rows = [
+        tx_row(i, client_id=5, date=f"{day} {s // 3600:02}:{s // 60 % 60:02}:{s % 60:02}", amount=f"${i % 11}.00")
+        for i, (day, _, s) in enumerate(moments)
+    ]
+    got = {r.id: r.avg_30d for r in risk.amount_vs_history(tx(spark, rows)).collect()}
+    at = [number * 86_400 + s for _, number, s in moments]
+    for i, now in enumerate(at):
+        past = [j % 11 for j, then in enumerate(at) if now - 30 * 86_400 <= then < now]
+        assert got[i] == (pytest.approx(sum(past) / len(past)) if past else None)
+
+
 def test_velocity_ties_ordered_by_id(spark):
     rows = [tx_row(2, card_id=1), tx_row(1, card_id=1), tx_row(3, card_id=1, date="2024-01-10 12:01:00")]
     got = {r.id: r.seconds_since_previous for r in risk.transaction_velocity(tx(spark, rows)).collect()}
