@@ -176,11 +176,12 @@ def merchant_risk(tx: DataFrame, raw_labels: DataFrame) -> DataFrame:
     aggregation, so even the busiest merchant reaches the shuffle as one row
     per task.
     """
-    rows = unique_rows(tx, "merchant_id", "is_error").join(fraud_labels(raw_labels), "id", "left")
+    labels = fraud_labels(raw_labels).withColumn("labelled", F.lit(True))  # also where the target is unknown
+    rows = unique_rows(tx, "merchant_id", "is_error").join(labels, "id", "left")
     out = rows.groupBy("merchant_id").agg(
         F.count(F.lit(1)).alias("n_tx"),
         F.count_if("is_error").alias("n_errors"),
-        F.count("is_fraud").alias("n_labelled"),
+        F.count("labelled").alias("n_labelled"),
         F.count_if(F.coalesce(F.col("is_fraud"), F.lit(False))).alias("n_fraud"),
     )
     return out.select(
@@ -297,7 +298,7 @@ SELECT use_chip, n_labelled, n_fraud, {pct_sql('n_fraud', 'n_labelled')} AS frau
 
 MERCHANT_RISK_SQL = f"""WITH {TX_CTE}, {_LABELS_CTE},
 c AS (SELECT tx.merchant_id, count(*) AS n_tx, count(*) FILTER (WHERE is_error) AS n_errors,
-             count(lab.is_fraud) AS n_labelled, count(*) FILTER (WHERE lab.is_fraud) AS n_fraud
+             count(lab.id) AS n_labelled, count(*) FILTER (WHERE lab.is_fraud) AS n_fraud
       FROM tx LEFT JOIN lab ON tx.id = lab.id GROUP BY tx.merchant_id)
 SELECT merchant_id, n_tx, n_errors, {pct_sql('n_errors', 'n_tx')} AS error_pct,
        n_labelled, n_fraud, {pct_sql('n_fraud', 'n_labelled')} AS fraud_pct FROM c"""

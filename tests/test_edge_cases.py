@@ -192,6 +192,12 @@ def test_history_of_a_busy_client(spark):
         assert got[i] == (pytest.approx(sum(past) / len(past)) if past else None)
 
 
+def test_merchant_labels_with_unknown_target_count(spark):
+    labels = raw_labels(spark, [(1, "Yes"), (2, "unknown")])
+    row = evaluation.merchant_risk(tx(spark, [tx_row(1), tx_row(2), tx_row(3)]), labels).first()
+    assert (row.n_tx, row.n_labelled, row.n_fraud) == (3, 2, 1) and float(row.fraud_pct) == 50.0
+
+
 def test_velocity_ties_ordered_by_id(spark):
     rows = [tx_row(2, card_id=1), tx_row(1, card_id=1), tx_row(3, card_id=1, date="2024-01-10 12:01:00")]
     got = {r.id: r.seconds_since_previous for r in risk.transaction_velocity(tx(spark, rows)).collect()}
