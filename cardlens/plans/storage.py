@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -37,6 +37,13 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return "/".join([root.rstrip("/"), "cardlens", job, uuid.uuid4().hex])
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under a new run folder and read it back, for results that several later steps use."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through Hadoop's file system so any shared store works."""
     jvm = spark.sparkContext._jvm
