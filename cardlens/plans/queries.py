@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlens.operators import amounts, categories, errors, evaluation, indicators, model, profiling, risk, screening, temporal
+from cardlens.operators import amounts, categories, errors, evaluation, indicators, investigation, model, profiling, risk, screening, temporal
 from cardlens.operators.prepare import transactions
 from cardlens.plans import jobs
 from cardlens.plans.storage import run_folder
@@ -401,6 +401,26 @@ def fraud_model(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- investigation
+
+def threshold_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    return investigation.threshold_drift(load_transactions(spark, base_dir))
+
+
+def card_record_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return investigation.card_record_conflicts(
+        load_transactions(spark, base_dir), readers.read_cards(spark, base_dir), readers.read_holders(spark, base_dir)
+    )
+
+
+def compromise_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    return investigation.compromise_points(load_transactions(spark, base_dir), _labels(spark, base_dir))
+
+
+def card_first_seen_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    return investigation.card_first_seen_city(load_transactions(spark, base_dir))
+
+
 # ---------------------------------------------------------------- ingest
 
 def transaction_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
