@@ -160,6 +160,25 @@ def test_shared_passages(docs, texts, empty):
     assert repeated_passages(empty).count() == 0
 
 
+def test_every_shared_passage_is_covered(spark):
+    draw = random.Random(8)
+    rows = []
+    for _ in range(12):  # two documents share 52 words, of which others hold the first 45 or the last 45 only
+        passage = words(52)
+        for part in (passage[:45], passage, passage, passage[7:], passage[:45]):
+            rows.append(words(draw.randrange(30)) + part + words(draw.randrange(30)))
+    rows += [["la"] * 400 + words(10), ["la"] * 70, words(5) + ["do", "re", "mi"] * 30, ["re", "mi", "do"] * 17]
+    holders = {}
+    for doc, row in enumerate(rows):
+        for at in range(len(row) - 49):
+            holders.setdefault(tuple(row[at : at + 50]), []).append((doc, at))
+    shared = {place for places in holders.values() if len({doc for doc, _ in places}) > 1 for place in places}
+    got = repeated_passages(spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], "doc_id long, text string")).collect()
+    for r in got:
+        assert rows[r.doc_id][r.start : r.end] == rows[r.other_doc_id][r.other_start : r.other_start + r.end - r.start]
+    assert {(r.doc_id, at) for r in got for at in range(r.start, r.end - 49)} == shared
+
+
 def test_trie_counts_equal_separate_splits():
     scores = {"▁ab": -2.0, "▁": -1.0, "a": -1.0, "b": -1.5, "abc": -2.0, "c": -3.0}
     trie = PieceTrie(scores)
