@@ -21,6 +21,7 @@ from cardlens.llm.ngram_join import ngram_components
 from cardlens.llm.packing import pack_documents
 from cardlens.llm.personal_data import KINDS, find_personal_data
 from cardlens.llm.repeated_passages import repeated_passages
+from cardlens.llm.token_alignment import COUNTS, align_tokens, link_support
 from cardlens.llm.token_counts import count_tokens, rank_scores
 from cardlens.llm.toxicity import score_toxicity
 
@@ -137,3 +138,12 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def suffix_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share with others."""
     return repeated_passages(_table(spark, sf_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups and links between the tokens of two public tokenizers in each document."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = align_tokens(_table(spark, sf_dir, "documents").select("doc_id", "text"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    judged = link_support(aligned.select(F.col("row.doc_id").alias("doc_id"), *COUNTS, digest, "links"))
+    return judged.select("doc_id", *COUNTS, "n_best", "count_sum", "groups_sha256")
