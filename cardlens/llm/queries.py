@@ -16,6 +16,7 @@ from sentencepiece import SentencePieceProcessor
 from cardlens.llm.chat import conversation_trees, read_conversations
 from cardlens.llm.decontaminate import contamination, find_items
 from cardlens.llm.embedding_join import near_vectors
+from cardlens.llm.license_scan import find_licenses
 from cardlens.llm.line_dedup import drop_repeated_lines
 from cardlens.llm.ngram_join import ngram_components
 from cardlens.llm.packing import pack_documents
@@ -147,3 +148,24 @@ def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
     judged = link_support(aligned.select(F.col("row.doc_id").alias("doc_id"), *COUNTS, digest, "links"))
     return judged.select("doc_id", *COUNTS, "n_best", "count_sum", "groups_sha256")
+
+
+def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licences that each document names or quotes, and where the first and last phrase stands."""
+    found = find_licenses(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    phrases = F.filter("licenses", lambda x: x["is_phrase"])
+
+    def labels(places):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda x: x["label"]))), ",")
+
+    starts = F.transform(phrases, lambda x: x["start"].cast("long"))
+    return found.select(
+        "row.doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels("licenses").alias("labels"),
+        F.coalesce(F.array_max(F.transform("licenses", lambda x: x["score"])), F.lit(0.0)).alias("score"),
+    )
