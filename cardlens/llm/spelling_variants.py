@@ -24,7 +24,9 @@ from cardlens.llm.text import chunks, lists, release_kept, utf8
 
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
 #: Distinct words that a task counts before it passes the counts on.
-COUNTED_WORDS = 200_000
+COUNTED_WORDS = 100_000
+#: Bytes of text that are split into words at once.
+SPLIT_BYTES = 1 << 19
 #: Words of one sub-trie, on average, and how many drawn words decide where each one ends.
 TRIE_WORDS, DRAWN_PER_TRIE = 200_000, 50
 #: Characters of a drawn word that count; nodes below belong to one sub-trie anyway.
@@ -45,7 +47,7 @@ def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         texts = utf8(batch.column("text"))
-        for start, end in chunks(texts):
+        for start, end in chunks(texts, SPLIT_BYTES):
             counts.update(LETTERS.findall(b" ".join(texts[start:end]).lower().decode()))
             if len(counts) > COUNTED_WORDS:
                 yield rows()
@@ -208,7 +210,8 @@ def spelling_variants(words: DataFrame, ratio: int = 2) -> DataFrame:
 
     Rows without a word are left out; an empty table gives an empty table.
     """
-    placed = written(_with_nodes(words.select("word", "n").where("word IS NOT NULL"), F.col("word")).withColumnRenamed("nodes", "heads"), "spelling_words")
+    words = written(words.select("word", "n").where("word IS NOT NULL"), "spelling_words")
+    placed = written(_with_nodes(words, F.col("word")).withColumnRenamed("nodes", "heads"), "spelling_places")
     turned = _with_nodes(placed.withColumnRenamed("place", "own_place"), F.reverse("word"))
     turned = turned.select("word", "n", F.col("own_place").alias("place"), "heads", F.col("nodes").alias("tails"))
     near = written(_near(turned), "spelling_near")
