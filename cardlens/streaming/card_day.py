@@ -16,12 +16,17 @@ card-day table are offered:
   update mode.  Memory stays bounded by the watermark, but a row later than
   the bound is dropped, so it suits feeds that honour the bound.
 
+``start_alert_stream`` keeps the same table and also raises alerts: when a
+card-day first passes a daily threshold, one row is appended to an alert
+table, which restarts and repeated deliveries never change.
+
 Each transaction's event instant is its wall-clock time read as UTC
 seconds, so day windows line up with calendar days in any session zone.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,8 +35,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardlens.functions.columns import epoch_seconds
 from cardlens.operators.prepare import transactions
-from cardlens.plans.storage import exists
+from cardlens.plans.storage import exists, read_marker
 from cardlens.sources import upsert
+from cardlens.sources.kept import KeptTable, Part
 from cardlens.sources.schemas import RAW_TRANSACTIONS
 
 LATENESS = "5 days"
@@ -76,9 +82,21 @@ def _write_batch(table: str):
     return write
 
 
-def _merge_batch(table: str):
+def _merge_batch(paths: StreamPaths, then=None):
+    """Merge a micro-batch under its number, then call ``then(spark, table, number)``.
+
+    The table is tied to the stream that the checkpoint describes: a new
+    checkpoint numbers its batches from 0 again, and its rows would be taken
+    for merged ones.
+    """
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert.merge_card_days(batch.sparkSession, table, batch, batch_id)
+        spark = batch.sparkSession
+        stream = json.loads(read_marker(spark, f"{paths.checkpoint}/metadata"))["id"]
+        upsert.card_day_table(spark, paths.table).claim(stream)
+        upsert.merge_card_days(spark, paths.table, batch, batch_id)
+        if then:
+            then(spark, paths.table, batch_id)
 
     return merge
 
@@ -95,7 +113,7 @@ def start_card_day_stream(raw_stream: DataFrame, paths: StreamPaths, interval: s
     With no ``interval`` the query processes what has arrived and stops
     (``availableNow``); otherwise it keeps running with that trigger interval.
     """
-    return _start(raw_stream.writeStream.foreachBatch(_merge_batch(paths.table)), paths.checkpoint, interval)
+    return _start(raw_stream.writeStream.foreachBatch(_merge_batch(paths)), paths.checkpoint, interval)
 
 
 def start_windowed_card_day_stream(
@@ -108,8 +126,6 @@ def start_windowed_card_day_stream(
 
 def kept_card_days(spark: SparkSession, table: str) -> DataFrame:
     """``(card_id, day, n_tx, spend, n_errors)`` of the kept table of ``start_card_day_stream``."""
-    if not upsert.merged_batches(spark, table):
-        return spark.createDataFrame([], "card_id bigint, day date, n_tx bigint, spend decimal(18,2), n_errors bigint")
     return upsert.kept_card_days(spark, table).select("card_id", "day", "n_tx", "spend", "n_errors")
 
 
@@ -135,6 +151,45 @@ def daily_alerts(card_days: DataFrame, max_count: int = 15, max_spend: float = 2
     )
 
 
+def _alert_table(spark: SparkSession, table: str) -> KeptTable:
+    return KeptTable(spark, f"{table}/alerts", {"alerts": Part("card_id long, day date", lambda rows: rows.drop("batch").distinct())})
+
+
+def raise_alerts(spark: SparkSession, table: str, n: int, max_count: int = 15, max_spend: float = 2000) -> bool:
+    """Append one alert per card-day that batch ``n`` brought past a threshold; False when already done.
+
+    Only card-days of the batch are looked at, and only their months are
+    read.  Counts and positive spend never fall, so an alert stays true.
+    """
+    alerts = _alert_table(spark, table)
+    if alerts.is_merged(n):
+        return False
+    kept = upsert.card_day_table(spark, table)
+    touched = kept.added("sums", n).select("card_id", "day", "month")
+    sums = kept.rows("sums").join(F.broadcast(touched.select("month").distinct()), "month", "left_semi")
+    sums = sums.join(touched, ["card_id", "day"], "left_semi").groupBy("card_id", "day").agg(F.sum("n_tx").alias("n_tx"), F.sum("spend").alias("spend"))
+    passed = daily_alerts(sums, max_count, max_spend).select("card_id", "day", upsert.month_of("day").alias("month"))
+    alerts.add(n, {"alerts": passed.join(alerts.rows("alerts"), ["card_id", "day"], "left_anti")})
+    return True
+
+
+def start_alert_stream(
+    raw_stream: DataFrame, paths: StreamPaths, interval: str | None = None, max_count: int = 15, max_spend: float = 2000
+) -> StreamingQuery:
+    """Start the query that keeps the card-day table and raises each alert once; read both with ``kept_daily_alerts``."""
+
+    def alert(spark: SparkSession, table: str, n: int) -> None:
+        raise_alerts(spark, table, n, max_count, max_spend)
+
+    return _start(raw_stream.writeStream.foreachBatch(_merge_batch(paths, alert)), paths.checkpoint, interval)
+
+
+def raised_alerts(spark: SparkSession, table: str) -> DataFrame:
+    """``(card_id, day, batch)``: every alert with the micro-batch that raised it (-1 once compacted)."""
+    return _alert_table(spark, table).rows("alerts").select("card_id", "day", "batch")
+
+
 def kept_daily_alerts(spark: SparkSession, table: str, max_count: int = 15, max_spend: float = 2000) -> DataFrame:
-    """One alert row per card-day of the kept table past a threshold, with its current flags."""
-    return daily_alerts(kept_card_days(spark, table), max_count, max_spend)
+    """Every raised alert with its card-day's current flags ``over_count`` and ``over_spend``."""
+    flags = daily_alerts(kept_card_days(spark, table), max_count, max_spend)
+    return flags.join(raised_alerts(spark, table).drop("batch"), ["card_id", "day"])

@@ -2,8 +2,11 @@
 
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from builders import raw_transactions, tx_row
-from cardlens.sources import upsert
+from cardlens.sources import kept, upsert
 from cardlens.streaming import card_day
 
 # Three deliveries of made-up payments: batch 1 repeats id 2 and brings a row for
@@ -73,3 +76,96 @@ def test_windowed_stream_matches_for_rows_within_the_lateness_bound(spark):
     query.awaitTermination()
     got = _as_set(card_day.kept_windowed_card_days(spark, paths.table), with_cities=False)
     assert got == {e[:4] for e in EXPECTED}
+
+
+def _alerts(spark, table):
+    return sorted((r.day.isoformat(), r.batch) for r in card_day.raised_alerts(spark, table).collect())
+
+
+def test_each_alert_is_raised_once(spark):
+    root = tempfile.mkdtemp(prefix="cardlens-alerts-")
+    paths = card_day.StreamPaths(checkpoint=f"{root}/checkpoint", table=f"{root}/table")
+    for n, rows in enumerate(BATCHES):
+        _land(spark, f"{root}/landing", n, rows)
+        source = card_day.read_transaction_stream(spark, f"{root}/landing")
+        card_day.start_alert_stream(source, paths, max_count=1, max_spend=6).awaitTermination()
+    # 11 January passes the spend at once, 10 January only with the late row of the second delivery
+    assert _alerts(spark, paths.table) == [("2024-01-10", 1), ("2024-01-11", 0)]
+    assert not card_day.raise_alerts(spark, paths.table, 1, max_count=1, max_spend=6)
+    now = card_day.kept_daily_alerts(spark, paths.table, max_count=1, max_spend=6)
+    assert {(r.day.isoformat(), r.over_count, r.over_spend) for r in now.collect()} == {("2024-01-10", True, True), ("2024-01-11", False, True)}
+
+
+def test_a_new_checkpoint_cannot_use_a_kept_table(spark):
+    root = tempfile.mkdtemp(prefix="cardlens-foreign-")
+    _land(spark, f"{root}/landing", 0, BATCHES[0])
+    source = card_day.read_transaction_stream(spark, f"{root}/landing")
+    card_day.start_card_day_stream(source, card_day.StreamPaths(f"{root}/first", f"{root}/table")).awaitTermination()
+    with pytest.raises(StreamingQueryException, match="another feed"):
+        card_day.start_card_day_stream(source, card_day.StreamPaths(f"{root}/second", f"{root}/table")).awaitTermination()
+
+
+# Made-up payments after a compaction: a repeated id, a late row in a compacted month and one without a readable date.
+LATER = [
+    tx_row(2, date="2024-01-11 09:00:00", amount="$7.00"),
+    tx_row(5, date="2024-01-11 10:00:00", amount="$1.00", merchant_city="Stonebridge"),
+    tx_row(6, date="2024-02-01 00:00:00"),
+    tx_row(7, date="soon"),
+]
+
+
+class Stopped(Exception):
+    pass
+
+
+@pytest.fixture
+def stopping(monkeypatch):
+    """Let the next compaction stop before its marker is written."""
+
+    def stop(*_):
+        raise Stopped
+
+    def once(compact, *args):
+        with monkeypatch.context() as patch:
+            patch.setattr(kept, "write_marker", stop)
+            with pytest.raises(Stopped):
+                compact(*args)
+
+    return once
+
+
+def test_card_days_stay_right_across_compactions(spark, stopping):
+    table = tempfile.mkdtemp(prefix="cardlens-rollup-") + "/card_day"
+    for n, rows in enumerate(BATCHES[:2]):
+        upsert.merge_card_days(spark, table, raw_transactions(spark, rows), n)
+    stopping(upsert.compact_card_days, spark, table)
+    assert _as_set(upsert.kept_card_days(spark, table)) == EXPECTED
+    assert upsert.compact_card_days(spark, table) and not upsert.compact_card_days(spark, table)
+    assert _as_set(upsert.kept_card_days(spark, table)) == EXPECTED
+    upsert.merge_card_days(spark, table, raw_transactions(spark, BATCHES[2]), 2)
+    upsert.merge_card_days(spark, table, raw_transactions(spark, LATER), 3)
+    want = {e for e in EXPECTED if e[0] != "2024-01-11"} | {("2024-01-11", 2, "8.00", 0, 2), ("2024-02-01", 1, "10.00", 0, 1)}
+    assert _as_set(upsert.kept_card_days(spark, table)) == want
+    assert upsert.compact_card_days(spark, table)
+    assert _as_set(upsert.kept_card_days(spark, table)) == want
+
+
+def test_compacted_transactions_are_read_from_snapshots(spark, stopping):
+    table = tempfile.mkdtemp(prefix="cardlens-compact-") + "/transactions"
+
+    def ids():
+        return sorted((str(r.month), r.id) for r in upsert.kept_transactions(spark, table, ["month", "id"]).collect())
+
+    for n, rows in enumerate(BATCHES):
+        upsert.merge_transactions(spark, table, raw_transactions(spark, rows), n)
+    assert upsert.compact_transactions(spark, table)
+    before = ids()
+    upsert.merge_transactions(spark, table, raw_transactions(spark, LATER), 3)
+    stopping(upsert.compact_transactions, spark, table)
+    want = sorted([*before, ("2024-01-01", 5), ("2024-02-01", 6), ("None", 7)])
+    assert ids() == want
+    assert upsert.compact_transactions(spark, table)
+    assert ids() == want
+    files = upsert.kept_transactions(spark, table, ["id"]).inputFiles()
+    assert len(files) == 3 and all("/snapshots/" in f for f in files)
+    assert not upsert.merge_transactions(spark, table, raw_transactions(spark, LATER), 3)
