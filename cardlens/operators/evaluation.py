@@ -12,12 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlens.functions.columns import money, round_ratio, yes_no
+from cardlens.functions.columns import money, pct, round_ratio, yes_no
+from cardlens.functions.quantiles import with_running_totals
 from cardlens.functions.sql import CATEGORY_CTE, TX_CTE, pct_sql, ratio_sql, units_sql
 from cardlens.operators.categories import with_category
 from cardlens.operators.indicators import card_table
 from cardlens.operators.prepare import unique_rows
 from cardlens.operators.screening import DEFAULT, RULES, Thresholds, report_flags, screen_cards, screening_measures
+from cardlens.plans.storage import written_once
 
 # Thresholds tried per rule when refining the screening rules.
 SWEEP_GRID = {
@@ -137,6 +139,60 @@ def threshold_sweep(tx: DataFrame, raw_labels: DataFrame, grid: dict = SWEEP_GRI
     return scored.withColumn("is_best", (F.row_number().over(best) == 1) & F.col("f1").isNotNull())
 
 
+POWER_INDICATORS = ("day_count", "day_cities", "day_spend", "error_ratio")
+
+
+def judged_indicators(tx: DataFrame, raw_labels: DataFrame) -> DataFrame:
+    """``(indicator, value, n_fraud, n_clean)``: labelled transactions per observed value of four indicators.
+
+    The indicators describe a transaction's card-day or card as a whole.  An
+    unknown target counts as clean.
+    """
+    labels = fraud_labels(raw_labels).select("id", F.coalesce("is_fraud", F.lit(False)).alias("is_fraud"))
+    rows = unique_rows(tx, "card_id", "day", "city", "amount", "is_error").where(F.col("day").isNotNull()).join(labels, "id", "left")
+    counted = ("n_tx", "n_errors", "spend", "n_fraud", "n_clean")
+    per_city = rows.groupBy("card_id", "day", "city").agg(
+        F.count(F.lit(1)).alias("n_tx"), F.count_if("is_error").alias("n_errors"),
+        F.sum(F.when(F.col("amount") > 0, F.col("amount"))).alias("spend"),
+        F.count_if("is_fraud").alias("n_fraud"), F.count_if(~F.col("is_fraud")).alias("n_clean"),
+    )
+    days = per_city.groupBy("card_id", "day").agg(*[F.sum(c).alias(c) for c in counted], F.count("city").alias("n_cities"))
+    days = written_once(days, "judged_card_days")
+    cards = days.groupBy("card_id").agg(pct(F.sum("n_errors"), F.sum("n_tx")).alias("error_pct"))
+    values = (F.col("n_tx"), F.col("n_cities"), F.coalesce("spend", F.lit(0)), F.col("error_pct"))
+    pairs = [F.struct(F.lit(n).alias("indicator"), v.cast("double").alias("value")) for n, v in zip(POWER_INDICATORS, values, strict=True)]
+    judged = days.where("n_fraud + n_clean > 0").join(cards, "card_id").select(F.inline(F.array(*pairs)), "n_fraud", "n_clean")
+    return judged.groupBy("indicator", "value").agg(F.sum("n_fraud").alias("n_fraud"), F.sum("n_clean").alias("n_clean"))
+
+
+def indicator_power(tx: DataFrame, raw_labels: DataFrame) -> DataFrame:
+    """``(indicator, n_fraud, n_clean, auc, best_threshold, recall, precision)``: how well four indicators tell fraud from clean.
+
+    ``auc`` is the share of (fraud, clean) pairs in which the fraud has the
+    higher value, equal ones counting half.  ``best_threshold`` is the
+    observed value above which flagging gives the highest F1, of equal ones
+    the lowest.  Every observed value is tried.
+    """
+    below = with_running_totals(written_once(judged_indicators(tx, raw_labels), "judged_values"), "indicator", "value", "n_fraud", "n_clean")
+    totals = below.groupBy("indicator").agg(F.sum("n_fraud").alias("fraud"), F.sum("n_clean").alias("clean"))
+    missed = F.col("n_fraud_below") + F.col("n_fraud")
+    hit, false_alarms = F.col("fraud") - missed, F.col("clean") - F.col("n_clean_below") - F.col("n_clean")
+    tried = below.join(F.broadcast(totals), "indicator").select("*", hit.alias("tp"), false_alarms.alias("fp"))
+    f1 = F.try_divide(2 * F.col("tp"), F.col("tp") + F.col("fp") + F.col("fraud"))
+    won = F.col("n_fraud").cast("decimal(38,0)") * (2 * F.col("n_clean_below") + F.col("n_clean"))
+    best = F.max_by(F.struct("value", "tp", "fp"), F.struct(f1, -F.col("value")))
+    found = tried.groupBy("indicator", "fraud", "clean").agg(F.sum(won).alias("won"), best.alias("best"))
+    names = tx.sparkSession.createDataFrame([(n,) for n in POWER_INDICATORS], "indicator string")
+    some, zero = F.col("fraud") > 0, F.lit(0).cast("long")
+    return names.join(found, "indicator", "left").select(
+        "indicator", F.coalesce("fraud", zero).alias("n_fraud"), F.coalesce("clean", zero).alias("n_clean"),
+        round_ratio("won", 2 * F.col("fraud").cast("decimal(38,0)") * F.col("clean"), 4).alias("auc"),
+        F.when(some, F.col("best.value")).alias("best_threshold"),
+        F.when(some, round_ratio("best.tp", "fraud", 4)).alias("recall"),
+        F.when(some, round_ratio("best.tp", F.col("best.tp") + F.col("best.fp"), 4)).alias("precision"),
+    )
+
+
 def category_fraud_rate(tx: DataFrame, codes_raw: DataFrame, raw_labels: DataFrame) -> DataFrame:
     """``(merchant_category, n_labelled, n_fraud, fraud_pct)`` over labelled transactions."""
     rows = unique_rows(tx, "mcc").join(fraud_labels(raw_labels), "id")
@@ -302,3 +358,23 @@ c AS (SELECT tx.merchant_id, count(*) AS n_tx, count(*) FILTER (WHERE is_error)
       FROM tx LEFT JOIN lab ON tx.id = lab.id GROUP BY tx.merchant_id)
 SELECT merchant_id, n_tx, n_errors, {pct_sql('n_errors', 'n_tx')} AS error_pct,
        n_labelled, n_fraud, {pct_sql('n_fraud', 'n_labelled')} AS fraud_pct FROM c"""
+
+INDICATOR_POWER_SQL = f"""WITH {TX_CTE},
+l AS (SELECT transaction_id AS id, bool_or(lower(trim(target)) = 'yes') AS is_fraud FROM fraud_labels GROUP BY 1),
+t AS (SELECT * FROM tx WHERE day IS NOT NULL),
+d AS (SELECT card_id, day, count(*) AS n, count(DISTINCT city) AS c, coalesce(sum(amount) FILTER (WHERE amount > 0), 0) AS s FROM t GROUP BY card_id, day),
+e AS (SELECT card_id, {pct_sql('count(*) FILTER (WHERE is_error)', 'count(*)')} AS p FROM t GROUP BY card_id),
+j AS (SELECT l.is_fraud, d.n, d.c, d.s, e.p FROM t JOIN l USING (id) JOIN d ON d.card_id = t.card_id AND d.day = t.day JOIN e ON e.card_id = t.card_id),
+v AS (SELECT 'day_count' AS indicator, CAST(n AS DOUBLE) AS value, is_fraud FROM j UNION ALL SELECT 'day_cities', c, is_fraud FROM j
+      UNION ALL SELECT 'day_spend', s, is_fraud FROM j UNION ALL SELECT 'error_ratio', p, is_fraud FROM j),
+g AS (SELECT indicator, value, count(*) FILTER (WHERE is_fraud) AS f, count(*) FILTER (WHERE NOT is_fraud) AS c FROM v GROUP BY 1, 2),
+r AS (SELECT *, sum(f) OVER w AS f_upto, sum(c) OVER w AS c_upto, sum(f) OVER a AS fs, sum(c) OVER a AS cs FROM g
+      WINDOW w AS (PARTITION BY indicator ORDER BY value), a AS (PARTITION BY indicator)),
+b AS (SELECT *, fs - f_upto AS tp, cs - c_upto AS fp,
+             row_number() OVER (PARTITION BY indicator ORDER BY (fs - f_upto) / (fs - f_upto + cs - c_upto + fs) DESC, value) AS k FROM r),
+s AS (SELECT indicator, max(fs) AS fs, max(cs) AS cs, sum(f * (2 * (c_upto - c) + c)) AS won, max(value) FILTER (WHERE k = 1) AS value,
+             max(tp) FILTER (WHERE k = 1) AS tp, max(fp) FILTER (WHERE k = 1) AS fp FROM b GROUP BY indicator)
+SELECT i.indicator, CAST(coalesce(fs, 0) AS BIGINT) AS n_fraud, CAST(coalesce(cs, 0) AS BIGINT) AS n_clean, {ratio_sql('won', '(2 * fs * cs)', 4)} AS auc,
+       CASE WHEN fs > 0 THEN value END AS best_threshold, CASE WHEN fs > 0 THEN {ratio_sql('tp', 'fs', 4)} END AS recall,
+       CASE WHEN fs > 0 THEN {ratio_sql('tp', '(tp + fp)', 4)} END AS precision
+FROM (VALUES ('day_count'), ('day_cities'), ('day_spend'), ('error_ratio')) i(indicator) LEFT JOIN s ON s.indicator = i.indicator"""

@@ -19,6 +19,8 @@ from cardlens.functions.columns import pct, pct_units, round_ratio
 from cardlens.functions.quantiles import grouped_exact_percentiles
 from cardlens.functions.sql import TX_CTE, pct_sql, ratio_sql, units_sql
 from cardlens.operators.prepare import unique_rows
+from cardlens.plans.storage import written_once
+
 
 def is_positive() -> Column:
     """True when the amount is above 0 (refunds, zeros and nulls excluded)."""
@@ -143,22 +145,24 @@ def top_card_days_by_spend(tx: DataFrame, k: int = 10) -> DataFrame:
 INDICATORS = ("card_day_count", "card_day_spend", "card_error_pct")
 
 
-def _indicator_values(tx: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "card_day_count": card_day_counts(tx).select(F.col("n_tx").cast("double").alias("v")),
-        "card_day_spend": card_day_spend(tx).select(F.col("spend").cast("double").alias("v")),
-        "card_error_pct": card_error_ratio(tx).select(F.col("error_pct").alias("v")),
-    }
+def _indicator_values(tx: DataFrame) -> DataFrame:
+    """``(indicator, v)``: every value of the three screening indicators, from card-days that are written once."""
+    days = unique_rows(tx, "card_id", "day", "amount", "is_error").groupBy("card_id", "day")
+    days = days.agg(F.count(F.lit(1)).alias("n_tx"), F.sum(positive_amount()).alias("spend"), F.count_if("is_error").alias("n_errors"))
+    days = written_once(days, "card_days")
+    daily = F.array(
+        F.struct(F.lit(INDICATORS[0]).alias("indicator"), F.col("n_tx").cast("double").alias("v")),
+        F.struct(F.lit(INDICATORS[1]).alias("indicator"), F.col("spend").cast("double").alias("v")),
+    )
+    cards = days.groupBy("card_id").agg(pct(F.sum("n_errors"), F.sum("n_tx")).alias("v"))
+    values = days.where(F.col("day").isNotNull()).select(F.inline(daily))
+    return values.unionByName(cards.select(F.lit(INDICATORS[2]).alias("indicator"), "v")).where(F.col("v").isNotNull())
 
 
 def indicator_percentiles(tx: DataFrame, percents: tuple[int, int] = (95, 99)) -> DataFrame:
-    """``(indicator, p95, p99)``: exact discrete tails of the three screening indicators, in one pass."""
+    """``(indicator, p95, p99)``: exact discrete tails of the three screening indicators."""
     lo, hi = percents
-    tagged = None
-    for name, values in _indicator_values(tx).items():
-        part = values.select(F.lit(name).alias("indicator"), "v")
-        tagged = part if tagged is None else tagged.unionByName(part)
-    found = grouped_exact_percentiles(tagged, "indicator", "v", [lo, hi])
+    found = grouped_exact_percentiles(_indicator_values(tx), "indicator", "v", [lo, hi])
     wide = found.groupBy("indicator").agg(
         F.max(F.when(F.col("percent") == lo, F.col("value"))).alias(f"p{lo}"),
         F.max(F.when(F.col("percent") == hi, F.col("value"))).alias(f"p{hi}"),
@@ -170,16 +174,10 @@ def indicator_percentiles(tx: DataFrame, percents: tuple[int, int] = (95, 99)) -
 def approx_indicator_percentiles(tx: DataFrame, percents: tuple[int, int] = (95, 99), accuracy: int = 10_000) -> DataFrame:
     """``(indicator, p95, p99)`` from a Greenwald-Khanna sketch; rank error at most 1/accuracy."""
     lo, hi = percents
-    out = None
-    for name, values in _indicator_values(tx).items():
-        q = F.percentile_approx("v", [lo / 100.0, hi / 100.0], accuracy)
-        row = values.agg(q.alias("q")).select(
-            F.lit(name).alias("indicator"),
-            F.col("q")[0].alias(f"p{lo}"),
-            F.col("q")[1].alias(f"p{hi}"),
-        )
-        out = row if out is None else out.unionByName(row)
-    return out
+    sketch = F.percentile_approx("v", [lo / 100.0, hi / 100.0], accuracy)
+    found = _indicator_values(tx).groupBy("indicator").agg(sketch.alias("q"))
+    names = tx.sparkSession.createDataFrame([(n,) for n in INDICATORS], "indicator string")
+    return names.join(found, "indicator", "left").select("indicator", F.col("q")[0].alias(f"p{lo}"), F.col("q")[1].alias(f"p{hi}"))
 
 
 CARD_DAY_INPUT = ("card_id", "day", "amount", "is_error", "city")

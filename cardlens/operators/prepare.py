@@ -6,7 +6,9 @@ calendar day and hour, the zip code becomes text and the category code an
 int.  It does not remove re-delivered copies: that costs a shuffle, and many
 measures (distinct cities, distinct clients) do not need it.  Operators that
 count rows call ``unique_rows`` on just the columns they use, which keeps the
-de-duplication shuffle as narrow as the query allows.
+de-duplication shuffle as narrow as the query allows.  For tables declared
+free of copies, such as the typed table that the ingest job writes, they skip
+that shuffle.
 """
 
 from __future__ import annotations
@@ -15,6 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.functions.columns import event_time, in_person_city, is_error, money
+from cardlens.plans.storage import written_once
+
+#: Mark on an id column that holds no value twice; Spark keeps it with the column, also in Parquet tables.
+UNIQUE = "one_row_per_id"
 
 
 def zip_text(c: Column | str) -> Column:
@@ -51,6 +57,21 @@ def transactions(raw: DataFrame) -> DataFrame:
     )
 
 
+def clean_transactions(typed: DataFrame) -> DataFrame:
+    """The columns of ``transactions`` from a typed table without copies; nothing is de-duplicated again."""
+    derived = {"day": F.to_date("ts"), "hour": F.hour("ts"), "is_error": is_error("errors"), "city": in_person_city("merchant_city")}
+    return declared_unique(typed.withColumns(derived))
+
+
+def declared_unique(rows: DataFrame) -> DataFrame:
+    """``rows`` with the promise that no ``id`` repeats; joins that repeat rows break it."""
+    return rows.withMetadata("id", {UNIQUE: True})
+
+
+def is_unique(rows: DataFrame) -> bool:
+    return bool(rows.schema["id"].metadata.get(UNIQUE))
+
+
 def one_per_id(rows: DataFrame, id_col: str = "id") -> DataFrame:
     """Keep one of each set of identical rows, shuffling on the unique id.
 
@@ -65,8 +86,14 @@ def one_per_id(rows: DataFrame, id_col: str = "id") -> DataFrame:
 
 def unique_rows(tx: DataFrame, *columns: str) -> DataFrame:
     """One row per transaction id, projected to ``id`` and ``columns`` (see ``one_per_id``)."""
-    cols = ["id", *[c for c in columns if c != "id"]]
-    return one_per_id(tx.select(*cols))
+    rows = tx.select("id", *[c for c in columns if c != "id"])
+    return rows if is_unique(rows) else one_per_id(rows)
+
+
+def unique_once(tx: DataFrame, *columns: str) -> DataFrame:
+    """``unique_rows`` for results that several steps read: de-duplicated and written once, unless ``tx`` has no copies."""
+    rows = unique_rows(tx, *columns)
+    return rows if is_unique(rows) else written_once(declared_unique(rows), "unique_transactions")
 
 
 def positive(tx: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlens.operators import amounts, backtest, categories, errors, evaluation, indicators, investigation, model, profiling, risk, screening, temporal
+from cardlens.operators import amounts, backtest, categories, errors, evaluation, indicators, investigation, model, profiling, rings, risk, screening, temporal
 from cardlens.operators.prepare import transactions
 from cardlens.plans import jobs
 from cardlens.plans.storage import run_folder
@@ -401,12 +401,20 @@ def fraud_model(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def indicator_power(spark: SparkSession, base_dir: str) -> DataFrame:
+    return evaluation.indicator_power(load_transactions(spark, base_dir), _labels(spark, base_dir))
+
+
 def score_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     return backtest.score_backtest(load_transactions(spark, base_dir), _codes(spark, base_dir), _labels(spark, base_dir))
 
 
 # ---------------------------------------------------------------- investigation
 
+def fraud_rings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rings.fraud_rings(load_transactions(spark, base_dir), _labels(spark, base_dir))
+
+
 def threshold_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     return investigation.threshold_drift(load_transactions(spark, base_dir))
 

@@ -6,9 +6,9 @@ money or time cannot be read are not silently dropped: they go, with their
 raw text and a reason, to a quarantine table, so that typed ids plus
 quarantined ids always equal the distinct input ids.
 
-Writes use Spark's ``rebalance`` hint on the partition column: adaptive
-execution then sizes the write tasks from the data, so a month gets a few
-well-sized files instead of one file per upstream task.
+Transactions are shuffled once, by month and a slice of their ids, which
+brings copies together and gives a month a few well-sized files instead of
+one per upstream task.
 """
 
 from __future__ import annotations
@@ -22,13 +22,15 @@ from cardlens.functions.columns import event_time, money, yes_no
 from cardlens.functions.sql import TX_CTE
 from cardlens.operators.categories import category_codes
 from cardlens.operators.evaluation import fraud_labels
-from cardlens.operators.prepare import one_per_id, zip_text
+from cardlens.operators.prepare import clean_transactions, declared_unique, one_per_id, zip_text
 from cardlens.sources.schemas import TRANSACTIONS
 
 TYPED_COLUMNS = (
     "id", "ts", "client_id", "card_id", "amount", "use_chip", "merchant_id", "merchant_city",
     "merchant_state", "zip", "mcc", "errors",
 )
+#: Months that share the shuffle partitions of a write; longer histories get fewer files a month.
+MONTHS_AT_ONCE = 12
 MONTH_YEAR = r"^[0-9]{2}/[0-9]{4}$"
 
 
@@ -60,8 +62,8 @@ def validate_transactions(raw: DataFrame) -> DataFrame:
     )
 
 
-def typed_transactions(raw: DataFrame) -> DataFrame:
-    """One typed row per distinct valid transaction id (copies are identical, so kept once)."""
+def valid_transactions(raw: DataFrame) -> DataFrame:
+    """Typed rows of valid transactions, copies included."""
     checked = validate_transactions(raw).where(F.col("reason").isNull())
     return checked.select(
         "id",
@@ -76,7 +78,12 @@ def typed_transactions(raw: DataFrame) -> DataFrame:
         zip_text("zip").alias("zip"),
         F.col("mcc").cast("int").alias("mcc"),
         "errors",
-    ).transform(one_per_id)
+    )
+
+
+def typed_transactions(raw: DataFrame) -> DataFrame:
+    """One typed row per distinct valid transaction id (copies are identical, so kept once)."""
+    return one_per_id(valid_transactions(raw))
 
 
 def quarantined_transactions(raw: DataFrame) -> DataFrame:
@@ -89,8 +96,11 @@ def write_transactions(raw: DataFrame, out_dir: str) -> IngestResult:
     """Write the typed table (partitioned by month of ``ts``) and the quarantine table."""
     typed_path = f"{out_dir}/transactions"
     quarantine_path = f"{out_dir}/quarantine"
-    typed = typed_transactions(raw).withColumn("month", F.date_format("ts", "yyyy-MM"))
-    typed.hint("rebalance", "month").write.mode("errorifexists").partitionBy("month").parquet(typed_path)
+    # one shuffle by month and a slice of the ids both brings copies together and sizes the files
+    slices = 1 + int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions")) // MONTHS_AT_ONCE
+    dealt = valid_transactions(raw).withColumns({"month": F.date_format("ts", "yyyy-MM"), "slice": F.pmod(F.xxhash64("id"), F.lit(slices))})
+    typed = dealt.repartition("month", "slice").distinct().drop("slice")
+    declared_unique(typed).write.mode("errorifexists").partitionBy("month").parquet(typed_path)
     quarantined_transactions(raw).write.mode("errorifexists").parquet(quarantine_path)
     return IngestResult(typed_path, quarantine_path)
 
@@ -100,6 +110,11 @@ def read_typed_transactions(spark, path: str) -> DataFrame:
     return spark.read.schema(TRANSACTIONS).parquet(path).select(*TYPED_COLUMNS)
 
 
+def ingested_transactions(spark, path: str) -> DataFrame:
+    """The written table with the columns that the operators read; they don't look for copies in it again."""
+    return clean_transactions(read_typed_transactions(spark, path))
+
+
 def month_year(c: str) -> Column:
     """``MM/yyyy`` text as the first day of that month; other text or a month outside 01-12 gives null."""
     v = F.col(c)

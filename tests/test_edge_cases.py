@@ -339,3 +339,16 @@ def test_merge_after_a_batch_without_readable_dates(spark, tmp_path):
     assert upsert.merge_card_days(spark, table, raw_transactions(spark, [tx_row(1, date="unreadable")]), 0)
     assert upsert.merge_card_days(spark, table, raw_transactions(spark, [tx_row(2)]), 1)
     assert [r.n_tx for r in upsert.kept_card_days(spark, table).collect()] == [1]
+
+
+def test_ingested_transactions_are_not_searched_for_copies(spark):
+    from cardlens.plans.storage import run_folder
+    from cardlens.sources import ingest
+
+    raw = raw_transactions(spark, [tx_row(1), tx_row(1), tx_row(2, date="2024-02-01 01:00:00"), tx_row(3, amount="ten")])
+    written = ingest.write_transactions(raw, run_folder(spark, "ingest_once"))
+    clean = ingest.ingested_transactions(spark, written.typed)
+    assert sorted((r.id, r.hour, r.city) for r in clean.collect()) == [(1, 12, "Kelford"), (2, 1, "Kelford")]
+    plan = indicators.card_day_counts(clean)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert [r.id for r in spark.read.parquet(written.quarantine).collect()] == [3]

@@ -5,7 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from cardlens.functions.quantiles import exact_percentiles
+from cardlens.functions.graph import connected_groups
+from cardlens.functions.quantiles import exact_percentiles, with_running_totals
 from cardlens.operators import amounts, indicators, profiling, screening, temporal
 from cardlens.operators.prepare import transactions
 from cardlens.plans import queries as q
@@ -62,6 +63,28 @@ def test_exact_percentiles_match_percentile_disc(spark, seed):
     n = rng.randint(1, 3000)
     values = [(float(rng.randint(0, rng.choice([5, 100, 100000]))),) for _ in range(n)]
     df = spark.createDataFrame(values, "v double")
-    got = {r.percent: r.value for r in exact_percentiles(df, "v", [1, 50, 95, 99, 100], accuracy=50).collect()}
+    got = {r.percent: r.value for r in exact_percentiles(df, "v", [1, 50, 95, 99, 100], classes=2).collect()}
     want = df.agg(*[F.expr(f"percentile_disc({p / 100}) WITHIN GROUP (ORDER BY v)").alias(str(p)) for p in (1, 50, 95, 99, 100)]).first()
     assert got == {p: want[str(p)] for p in (1, 50, 95, 99, 100)}
+
+
+def test_connected_groups_of_chains_stars_and_random_links(spark):
+    draw = random.Random(4)
+    links = [(i, i + 1) for i in range(100, 160)] + [(200, i) for i in range(201, 230)] + [(7, 7)]
+    links += [(draw.randint(1000, 1100), draw.randint(1000, 1100)) for _ in range(60)]
+    want = {n: {n} for link in links for n in link if link[0] != link[1]}
+    for a, b in links:
+        if a != b and want[a] is not want[b]:
+            joined = want[a] | want[b]
+            want.update(dict.fromkeys(joined, joined))
+    got = connected_groups(spark.createDataFrame(links, "a long, b long"))
+    assert {r.node: r.group_id for r in got.collect()} == {n: min(group) for n, group in want.items()}
+    assert connected_groups(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_running_totals_over_classes(spark):
+    draw = random.Random(6)
+    values = sorted({round(draw.uniform(-50, 50), 1) for _ in range(200)} | {0.0})
+    rows = [("g", v, draw.randint(0, 5)) for v in values]
+    got = {r.v: r.n_below for r in with_running_totals(spark.createDataFrame(rows, "g string, v double, n long"), "g", "v", "n").collect()}
+    assert got == {v: sum(n for _, w, n in rows if w < v) for v in values}
