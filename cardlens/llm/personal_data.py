@@ -1,9 +1,12 @@
 """Find e-mail and IP addresses, card and phone numbers in texts.
 
 Fixed patterns find what is written in the usual way.  A semi-Markov
-conditional random field, fitted on those finds and on rewritten copies of
-them, adds spans that the patterns miss: it scores whole candidate spans and
-chooses boundaries and kinds of a passage together.
+conditional random field adds spans that the patterns miss, such as
+``name at host dot org`` or phone numbers without a country code: it scores
+whole candidate spans and chooses boundaries and kinds of a passage together.
+It is fitted on passages of the corpus as the patterns mark them, and on the
+same passages with invented personal data and ordinary numbers put in.  What
+else holds digits there is left out: it may be personal data as well.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +24,12 @@ from pyspark.sql import DataFrame, functions as F
 from cardlens.llm.tables import nested
 
 KINDS = ("email", "ip", "card", "phone")
-#: Words of an entity at most, hashed features, passes over the training passages and step size.
-LONGEST, FEATURES, PASSES, RATE = 4, 1 << 14, 6, 0.2
-#: Passages that train the model at most, and characters of context on each side of a digit or ``@``.
-TRAINING_PASSAGES, CONTEXT = 800, 40
+#: Words and characters of an entity at most; no mail address may be longer.
+LONGEST, LONGEST_CHARS = 10, 254
+#: Hashed features, passes over the training passages and step size.
+FEATURES, PASSES, RATE = 1 << 14, 5, 0.2
+#: Passages that train the model at most, words of each, and characters of context on each side of a trigger.
+TRAINING_PASSAGES, TRAINING_WORDS, CONTEXT = 800, 100, 40
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -31,7 +37,11 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_TRIGGER = re.compile(r"[0-9@]")
+#: What an entity holds at least: a digit, ``@``, or a word for ``@`` before something like a host.
+_TRIGGER = re.compile(r"[0-9@]|[\[({] ?at ?[\])}]|(?<=\w) at (?=[\w-]+(?:\.\w| (?:dot|\.) ))", re.IGNORECASE)
+#: An address however its ``@`` and full stops are written.
+_AT, _DOT = (rf"(?: ?[\[({{] ?(?:{sign}|{word}) ?[\])}}] ?| ?{sign} ?| {word} )" for sign, word in (("@", "at"), (r"\.", "dot")))
+_ADDRESS = re.compile(rf"[\w.%+-]+{_AT}[\w-]+(?:{_DOT}[\w-]+)+", re.IGNORECASE)
 _WORD = re.compile(r"\S+")
 
 
@@ -68,43 +78,56 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def passages(text: str) -> Iterator[list[tuple[int, int]]]:
-    """The words (start, end) around each group of nearby digits and ``@``."""
+    """The words (start, end) around each group of nearby triggers."""
     start = end = None
+    done = 0
     for m in _TRIGGER.finditer(text):
-        if end is None or m.start() > end:
+        if end is None or m.start() > end + CONTEXT:
             if end is not None:
-                yield _words(text, start, end)
-            start = max(0, m.start() - CONTEXT, end or 0)
+                done = _whole(text, end)
+                yield _words(text, start, done)
+            start = max(0, m.start() - CONTEXT, done)
+            while start > done and not text[start - 1].isspace():
+                start -= 1
         end = m.end() + CONTEXT
     if end is not None:
-        yield _words(text, start, end)
+        yield _words(text, start, _whole(text, end))
+
+
+def _whole(text: str, end: int) -> int:
+    """``end``, or the end of the word there."""
+    while end < len(text) and not text[end].isspace():
+        end += 1
+    return min(end, len(text))
 
 
 def _words(text: str, start: int, end: int) -> list[tuple[int, int]]:
-    """The whole words in a range; trailing punctuation and quotation marks don't belong to them."""
+    """The words in a range; punctuation and quotation marks at their ends don't belong to them."""
     words = []
     for m in _WORD.finditer(text, start, end):
-        cut = m.end() == end < len(text) and not text[end].isspace() or m.start() == start > 0 and not text[start - 1].isspace()
         a = m.start() + len(m[0]) - len(m[0].lstrip("\"'<"))
         b = m.end() - len(m[0]) + len(m[0].rstrip(".,;:!?\"'>"))
-        if a < b and not cut:
-            words.append((a, b))
+        words.append((a, b) if a < b else m.span())
     return words
 
 
 @lru_cache(maxsize=50_000)
 def span_features(text: str, before: str) -> tuple[int, ...]:
     """Hashed features of a candidate span as a whole and of the word before it."""
-    digits = _digits(text)
-    shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", lambda m: str(len(m[0])) if len(m[0]) < 5 else "n", text[:64]))
-    parts = text.split(".")
+    groups = re.findall(r"[0-9]+", text)
+    digits, letters = "".join(groups), bool(re.search(r"[^\W\d_]", text))
+    signs = "".join(sorted(set(re.sub(r"[\w]", "", text))))
+    octets = len(groups) == 4 and not letters and all(len(g) < 4 and int(g) < 256 for g in groups)
+    card = not letters and 14 <= len(digits) <= 19 and luhn(digits)
+    edges = "".join("9" if c in "0123456789" else "a" if c.isalpha() else c for c in (text[0], text[-1]))
+    form = f"{len(digits)} {letters} {octets} {card}"
     facts = (
-        f"digits {min(len(digits), 20)}",
-        f"shape {shape}",
-        f"signs {''.join(sorted(set(re.sub(r'[^@+().-]', '', text))))} {text.count(' ')}",
-        f"start {text[:1] if not text[:1].isalnum() else ''} {len(text) > 64}",
-        f"card {14 <= len(digits) <= 19 and luhn(digits)} {len(digits) == len(text)}",
-        f"octets {len(parts) == 4 and all(p.isdecimal() and len(p) < 4 and int(p) < 256 for p in parts)}",
+        f"form {form}",
+        f"form and signs {form} {signs}",
+        f"groups {letters} {' '.join(str(len(g)) for g in groups[:8])}",
+        f"signs {letters} {signs}",
+        f"edges {letters} {edges}",
+        f"address {bool(_ADDRESS.fullmatch(text))}",
         f"before {before.lower()[:12]}",
     )
     return tuple(xxhash.xxh3_64_intdigest(f) % FEATURES for f in facts)
@@ -118,11 +141,13 @@ class SpanModel:
         self.past = np.full((FEATURES, len(KINDS)), 1e-2)
 
     def scores(self, text: str, words: list[tuple[int, int]]) -> dict[tuple[int, int], tuple[np.ndarray, list[int]]]:
-        """Score of each kind and features of every candidate: up to ``LONGEST`` words that hold a digit or ``@``."""
+        """Score of each kind and features of every candidate: up to ``LONGEST`` words that hold a trigger."""
         found = {}
         for i in range(len(words)):
             before = text[words[i - 1][0] : words[i - 1][1]] if i else ""
             for j in range(i + 1, min(i + LONGEST, len(words)) + 1):
+                if words[j - 1][1] - words[i][0] > LONGEST_CHARS:
+                    break
                 span = text[words[i][0] : words[j - 1][1]]
                 if _TRIGGER.search(span):
                     features = list(span_features(span, before))
@@ -171,31 +196,81 @@ class SpanModel:
                 self.weights[features] -= RATE * slope / np.sqrt(self.past[features])
 
 
-def rewritten(text: str, kind: int) -> str:
-    """An entity as people also write it: a phone number without country code, other separators, a spelt-out ``@``."""
+def _grouped(digits: str, sizes: Iterable[int], sign: str) -> str:
+    """``digits`` in groups of the given sizes, the last one with all that is left."""
+    parts = []
+    for size in sizes:
+        parts.append(digits[:size])
+        digits = digits[size:]
+    return sign.join([*parts, digits] if digits else parts)
+
+
+def invented(draw: Random) -> tuple[str, int | None]:
+    """Made-up personal data in one of the ways people write it, with its kind, or an ordinary number without one."""
+
+    def digits(n: int) -> str:
+        return "".join(draw.choices("0123456789", k=n))
+
+    kind = draw.choice((0, 1, 2, 3, 3, None, None, None))
+    sign = draw.choice(" -./")
     if kind == 0:
-        return text.replace("@", "(@)")
+        name, host, end = ("".join(draw.choices("abcdeilmnorstu", k=draw.randint(2, 9))) for _ in range(3))
+        at = draw.choice(("(@)", " @ ", " at ", "[at]", "(at)", " [at] ", " (at) ", "{at}"))
+        return f"{name}{draw.choice(('', '.x', digits(2)))}{at}{host}{draw.choice(('.', '.', ' dot ', '[.]', '(dot)'))}{end[:3]}", kind
+    if kind == 1:
+        return draw.choice((" . ", "[.]", "(.)", " ", "-")).join(str(draw.randint(0, 255)) for _ in range(4)), kind
     if kind == 2:
-        digits = _digits(text)
-        return ".".join(digits[i : i + 4] for i in range(0, len(digits), 4))
-    return re.sub(r"^\+[0-9]+[ -]", "", text) if kind == 3 else text
+        start = digits(draw.choice((14, 15, 15, 15, 18)))
+        card = next(start + d for d in "0123456789" if luhn(start + d))
+        return _grouped(card, draw.choice(((4, 4, 4), (4, 6), (5, 5))), draw.choice((".", "/", "_", " - ", "  "))), kind
+    if kind == 3:
+        if draw.random() < 0.4:
+            return _grouped("0" + digits(9), (2, 2, 2, 2) if draw.random() < 0.7 else (4, 3), sign), kind
+        number = str(draw.randint(2, 9)) + digits(9)
+        return f"({number[:3]}) {_grouped(number[3:], (3,), sign)}" if draw.random() < 0.3 else _grouped(number, (3, 3), sign), kind
+    long = digits(draw.randint(14, 19))
+    long = long[:-1] + str((int(long[-1]) + luhn(long)) % 10)  # no card number
+    year, month, day = draw.randint(1900, 2099), draw.randint(1, 12), draw.randint(1, 28)
+    ordinary = (
+        f"{year}", f"{year}-{month:02}-{day:02}", f"{day}/{month}/{year}", f"{year} {month} {day}", f"{month:02}:{day:02}:{digits(2)}",
+        f"{year}-{month:02}-{day:02} {month:02}:{day:02}", f"${digits(3)}.{digits(2)}", f"{day},{digits(3)},{digits(3)}", f"{month}.{day}.{month}",
+        f"{year}-{year + 1}", digits(draw.randint(1, 13)), long, _grouped(long, (4, 4, 4), " "), f"{digits(4)} {digits(3)} {digits(2)}", f"{day} at {month}", f"{month} {day} {digits(2)} {digits(2)}",
+    )
+    return draw.choice(ordinary), None
+
+
+def _known_part(text: str) -> str:
+    """``text`` without the words that hold a trigger outside what the patterns find."""
+    spans = pattern_spans(text)
+    words = ((m.start(), m.end()) for m in _WORD.finditer(text))
+    return " ".join(text[a:b] for a, b in words if not re.search("[0-9@]", text[a:b]) or any(s < b and a < e for s, _, e in spans))
 
 
 def fit(texts: Iterable[str]) -> SpanModel:
-    """Fit the model on passages of ``texts`` as the patterns mark them, and on copies with rewritten entities."""
+    """Fit the model on passages of ``texts`` as the patterns mark them, and on copies with invented entities and numbers."""
+    draw = Random(3)
     examples: list[tuple[str, list[tuple[int, int]], dict[tuple[int, int], int]]] = []
+
+    def add(text: str, spans: Iterable[tuple[int, int, int]]) -> None:
+        words = _words(text, 0, len(text))
+        starts, ends = {w[0]: i for i, w in enumerate(words)}, {w[1]: i + 1 for i, w in enumerate(words)}
+        examples.append((text, words, {(starts[a], ends[b]): kind for a, kind, b in spans if a in starts and b in ends}))
+
     for text in texts:
         for words in passages(text):
-            if len(examples) >= TRAINING_PASSAGES or not words:
-                break
-            start, end = words[0][0], words[-1][1]
-            part = text[start:end]
-            for own in {part, _with_rewritten(part)}:
-                own_spans = pattern_spans(own) if own == part else _moved(part)
-                own_words = _words(own, 0, len(own))
-                starts, ends = {w[0]: i for i, w in enumerate(own_words)}, {w[1]: i + 1 for i, w in enumerate(own_words)}
-                right = {(starts[a], ends[b]): kind for a, kind, b in own_spans if a in starts and b in ends}
-                examples.append((own, own_words[:200], {k: v for k, v in right.items() if k[1] <= 200}))
+            for first in range(0, len(words), TRAINING_WORDS):
+                if len(examples) >= 3 * TRAINING_PASSAGES:
+                    break
+                own = words[first : first + TRAINING_WORDS]
+                part = _known_part(text[own[0][0] : own[-1][1]])
+                spans = pattern_spans(part)
+                add(part, spans)
+                places = [m.start() for m in _WORD.finditer(part) if not any(a < m.start() < b for a, _, b in spans)] or [0]
+                for _ in range(2):
+                    new, kind = invented(draw)
+                    at = draw.choice(places)
+                    moved = [(a + (len(new) + 1) * (a >= at), k, b + (len(new) + 1) * (a >= at)) for a, k, b in spans]
+                    add(f"{part[:at]}{new} {part[at:]}", moved if kind is None else [*moved, (at, kind, at + len(new))])
     model = SpanModel()
     for _ in range(PASSES):
         for example in examples:
@@ -203,27 +278,6 @@ def fit(texts: Iterable[str]) -> SpanModel:
     return model
 
 
-def _with_rewritten(text: str) -> str:
-    out, at = [], 0
-    for start, kind, end in pattern_spans(text):
-        if start >= at:
-            out += [text[at:start], rewritten(text[start:end], kind)]
-            at = end
-    return "".join([*out, text[at:]])
-
-
-def _moved(text: str) -> list[tuple[int, int, int]]:
-    """Where the entities of ``text`` lie after rewriting."""
-    spans, at, shift = [], 0, 0
-    for start, kind, end in pattern_spans(text):
-        if start >= at:
-            size = len(rewritten(text[start:end], kind))
-            spans.append((start + shift, kind, start + shift + size))
-            shift += size - (end - start)
-            at = end
-    return spans
-
-
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("by_pattern", pa.bool_())]))
 
 
@@ -263,11 +317,14 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", max_training_row
     ``by_pattern``, false for those that only the model found.
 
     The model is fitted on at most ``max_training_rows`` texts that hold a
-    digit or ``@``, drawn by a hash; every text is searched whole.  Null and
-    empty texts hold nothing.
+    digit or ``@``, drawn by a hash, and on ``TRAINING_PASSAGES`` passages of
+    them at most; every text is searched whole.  Null and empty texts hold
+    nothing.
     """
     sample = docs.select(F.col(text_col).alias("text")).where(F.col("text").rlike("[0-9@]"))
-    drawn = sample.orderBy(F.xxhash64("text")).limit(max_training_rows)
+    # about twice the wanted rows pass the first draw, however many tasks there are
+    share = max(1, sample.count() // (2 * max_training_rows))
+    drawn = sample.where(F.pmod(F.xxhash64(F.lit(5), "text"), F.lit(share)) == 0).orderBy(F.xxhash64("text"), "text").limit(max_training_rows)
     model = fit(r["text"] for r in drawn.toLocalIterator())
     rows = nested(docs).withColumn("text", F.col("row")[text_col])
     row_type = rows.schema["row"].dataType.simpleString()
