@@ -10,6 +10,7 @@ closes what was open between them, in whatever order ranges are joined.
 
 from __future__ import annotations
 
+import json
 import pickle
 import re
 from collections.abc import Iterable, Iterator, Sequence
@@ -19,22 +20,22 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 import xxhash
 from pyspark.sql import DataFrame, functions as F, types as T
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from cardlens.llm.tables import in_groups, nested, written
 from cardlens.llm.text import chunks, kept
 
 #: UTF-8 bytes of a text from which several tasks align it, and of the ranges that each one gets.
 RANGE_BYTES = 1 << 16
-#: Ranges that are joined at once.
-JOINED_RANGES = 32
+#: Ranges that one task aligns, on average, and that are joined at once.
+TASK_RANGES, JOINED_RANGES = 64, 32
 #: Distinct words whose tokens a worker remembers; bounds its memory.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 #: Characters of texts that are aligned at once.
-CHUNK_CHARS = 1 << 20
+CHUNK_CHARS = 1 << 18
 #: Pairs of tokens whose counts every task gets; the others are joined by a shuffle.
 COMMON_PAIRS = 200_000
 
@@ -45,6 +46,9 @@ _UNUSUAL = re.compile(r" (?:\s|\Z)")
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTES = {chr(b): b for b in _PRINTABLE} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*_PRINTABLE}))}
 
+#: How byte-level BPE splits texts before it joins bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 LINK = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.IntegerType()), T.StructField("n", T.IntegerType())])
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
@@ -161,17 +165,26 @@ class Fragment:
         return Groups(total.text, total.counts, pairs, np.bincount(place, total.times, len(pairs)).astype(np.int64))
 
 
+def byte_ranks(definition: str) -> dict[bytes, int]:
+    """The tokens of a byte-level BPE tokenizer file with their ids, which must follow the order of its merges."""
+    model = json.loads(definition)["model"]
+    merged = [pair.replace(" ", "") if isinstance(pair, str) else "".join(pair) for pair in model["merges"]]
+    ids = [model["vocab"][token] for token in merged]
+    if ids != sorted(ids):
+        raise ValueError("token ids don't follow the order of merges")
+    return {bytes(map(_BYTES.__getitem__, token)): model["vocab"][token] for token in {*_BYTES, *merged}}
+
+
 class WordTokens:
     """Tokens of words under both tokenizers; each distinct word is tokenised once."""
 
     def __init__(self, definition: str, model: bytes):
-        self.first = Tokenizer.from_str(definition)
-        self.first.encode_special_tokens = True  # their names inside texts are ordinary text
+        ranks = byte_ranks(definition)
+        self.first = tiktoken.Encoding("first", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.second = SentencePieceProcessor(model_proto=model)
-        vocabulary = self.first.get_vocab(with_added_tokens=False)
-        self.first_bytes = [b""] * (1 + max(vocabulary.values()))
-        for token, i in vocabulary.items():
-            self.first_bytes[i] = bytes(map(_BYTES.__getitem__, token))
+        self.first_bytes = [b""] * (1 + max(ranks.values()))
+        for token, i in ranks.items():
+            self.first_bytes[i] = token
         self.second_bytes = [self._bytes(i) for i in range(self.second.get_piece_size())]
         self.widths = [np.array(list(map(len, x)), np.int64) for x in (self.first_bytes, self.second_bytes)]
         self.forget()
@@ -193,7 +206,7 @@ class WordTokens:
         if len(self.number) + len(words) > REMEMBERED:
             self.forget()
         new = [w for w in words if w not in self.number]
-        a = [self.first.encode(" " + w, add_special_tokens=False).ids for w in new]
+        a = [self.first.encode_ordinary(" " + w) for w in new]
         b = self.second.encode(new, num_threads=1)
         self.number.update(zip(new, range(len(self.number), len(self.number) + len(new)), strict=True))
         self.agree = np.concatenate((self.agree, np.array([self._agree(*x) for x in zip(new, a, b, strict=True)], bool)))
@@ -366,8 +379,8 @@ def align_tokens(
     ranges = written(ranges.withColumn("task", F.spark_partition_id()), "aligned_ranges")
     place = [T.StructField("task", T.IntegerType()), *numbers[:2]]
     fragment = T.StructType([row, *place, T.StructField("fragment", T.BinaryType())])
-    joined = ranges.repartition("task", "doc", "no").mapInArrow(_fragments(definition, model), fragment)
-    last = ranges.agg(F.max("no")).first()[0] or 0
+    n_ranges, last = ranges.agg(F.count("*"), F.coalesce(F.max("no"), F.lit(0))).first()
+    joined = ranges.repartition(1 + n_ranges // TASK_RANGES, "task", "doc", "no").mapInArrow(_fragments(definition, model), fragment)
     while last:
         groups = joined.withColumn("joined", F.floor(F.col("no") / JOINED_RANGES)).repartition("task", "doc", "joined")
         joined = groups.sortWithinPartitions("task", "doc", "joined", "no").mapInArrow(_joined, fragment)
