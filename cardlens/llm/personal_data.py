@@ -26,6 +26,8 @@ from cardlens.llm.tables import nested
 KINDS = ("email", "ip", "card", "phone")
 #: Words and characters of an entity at most; no mail address may be longer.
 LONGEST, LONGEST_CHARS = 10, 254
+#: Added to the score of a kind that a span can't be.
+IMPOSSIBLE = -50.0
 #: Hashed features, passes over the training passages and step size.
 FEATURES, PASSES, RATE = 1 << 14, 5, 0.2
 #: Passages that train the model at most, words of each, and characters of context on each side of a trigger.
@@ -112,8 +114,11 @@ def _words(text: str, start: int, end: int) -> list[tuple[int, int]]:
 
 
 @lru_cache(maxsize=50_000)
-def span_features(text: str, before: str) -> tuple[int, ...]:
-    """Hashed features of a candidate span as a whole and of the word before it."""
+def span_features(text: str, before: str) -> tuple[tuple[int, ...], tuple[float, ...]]:
+    """Hashed features of a candidate span as a whole and of the word before it, and what speaks against each kind.
+
+    Card numbers have a check digit and IP addresses four small numbers; other spans can't be either.
+    """
     groups = re.findall(r"[0-9]+", text)
     digits, letters = "".join(groups), bool(re.search(r"[^\W\d_]", text))
     signs = "".join(sorted(set(re.sub(r"[\w]", "", text))))
@@ -130,7 +135,7 @@ def span_features(text: str, before: str) -> tuple[int, ...]:
         f"address {bool(_ADDRESS.fullmatch(text))}",
         f"before {before.lower()[:12]}",
     )
-    return tuple(xxhash.xxh3_64_intdigest(f) % FEATURES for f in facts)
+    return tuple(xxhash.xxh3_64_intdigest(f) % FEATURES for f in facts), (0.0, 0.0 if octets else IMPOSSIBLE, 0.0 if card else IMPOSSIBLE, 0.0)
 
 
 class SpanModel:
@@ -150,8 +155,9 @@ class SpanModel:
                     break
                 span = text[words[i][0] : words[j - 1][1]]
                 if _TRIGGER.search(span):
-                    features = list(span_features(span, before))
-                    found[i, j] = self.weights[features].sum(axis=0) - 2.0, features
+                    hashed, against = span_features(span, before)
+                    features = list(hashed)
+                    found[i, j] = self.weights[features].sum(axis=0) - 2.0 + against, features
         return found
 
     def best(self, text: str, words: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
