@@ -11,11 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlens.operators import amounts, backtest, categories, errors, evaluation, indicators, investigation, model, profiling, rings, risk, screening, temporal
+from cardlens.operators import (
+    amounts, backtest, categories, dependencies, errors, evaluation, indicators, investigation, model, profiling, regions, rings, risk, screening,
+    sequences, temporal, training_set,
+)
 from cardlens.operators.prepare import transactions
 from cardlens.plans import jobs
 from cardlens.plans.storage import run_folder
-from cardlens.sources import ingest, readers
+from cardlens.sources import activity, ingest, readers
 
 
 def load_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -204,6 +207,10 @@ def type_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.type_audit({n: readers.read_table(spark, base_dir, n) for n in names})
 
 
+def column_dependencies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dependencies.column_dependencies(readers.read_transactions(spark, base_dir))
+
+
 # ---------------------------------------------------------------- amounts and time
 
 def amount_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -409,8 +416,24 @@ def score_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     return backtest.score_backtest(load_transactions(spark, base_dir), _codes(spark, base_dir), _labels(spark, base_dir))
 
 
+def regional_fraud_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return regions.regional_fraud_rate(load_transactions(spark, base_dir), _labels(spark, base_dir), readers.read_city_points(spark, base_dir))
+
+
 # ---------------------------------------------------------------- investigation
 
+def card_testing_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sequences.card_testing_sequences(load_transactions(spark, base_dir))
+
+
+def error_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sequences.error_recovery(load_transactions(spark, base_dir))
+
+
+def uncovered_refunds(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sequences.uncovered_refunds(load_transactions(spark, base_dir))
+
+
 def fraud_rings(spark: SparkSession, base_dir: str) -> DataFrame:
     return rings.fraud_rings(load_transactions(spark, base_dir), _labels(spark, base_dir))
 
@@ -477,3 +500,16 @@ def category_error_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fraud_screening_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.fraud_screening_job(spark, base_dir, run_folder(spark, "fraud_screening_job"))
+
+
+def active_entities_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write one summary per day; return the active clients, cards and merchants of every period from these alone."""
+    table = run_folder(spark, "active_entities")
+    activity.summarise_days(spark, table, load_transactions(spark, base_dir), 0)
+    return activity.active_entities(activity.kept_days(spark, table))
+
+
+def training_set_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the labelled training set, one folder per split, and return it."""
+    rows = training_set.training_set(load_transactions(spark, base_dir), _labels(spark, base_dir))
+    return training_set.write_training_set(rows, run_folder(spark, "training_set"))
