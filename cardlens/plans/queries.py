@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlens.operators import (
-    amounts, backtest, categories, dependencies, errors, evaluation, indicators, investigation, model, profiling, regions, rings, risk, screening,
+    amounts, backtest, cases, categories, dependencies, errors, evaluation, indicators, investigation, model, profiling, regions, rings, risk, screening,
     sequences, temporal, training_set,
 )
 from cardlens.operators.prepare import transactions
 from cardlens.plans import jobs
 from cardlens.plans.storage import run_folder
-from cardlens.sources import activity, ingest, readers
+from cardlens.sources import activity, ingest, readers, repair
 
 
 def load_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -513,3 +513,16 @@ def training_set_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the labelled training set, one folder per split, and return it."""
     rows = training_set.training_set(load_transactions(spark, base_dir), _labels(spark, base_dir))
     return training_set.write_training_set(rows, run_folder(spark, "training_set"))
+
+
+def investigation_queue_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the cases for investigators and the payments behind them; return the cases."""
+    return cases.write_cases(load_transactions(spark, base_dir), run_folder(spark, "investigation_queue")).cases
+
+
+def quarantine_repair_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest the transactions, repair what was set aside, and report on every such row."""
+    table = run_folder(spark, "repaired_transactions")
+    repair.merge_checked(spark, table, readers.read_transactions(spark, base_dir), 0)
+    repair.repair_quarantine(spark, table, 1)
+    return repair.repair_report(spark, table)
