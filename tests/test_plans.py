@@ -13,6 +13,11 @@ LAZY_QUERIES = [
     "missing_profile_full", "quality_summary", "period_activity", "feature_table",
 ]
 
+# queries that shuffle transactions by id to drop copies
+DEDUPLICATED = [
+    "fraud_rate_by_channel",
+]
+
 
 def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
@@ -39,3 +44,10 @@ def test_category_lookup_is_broadcast(spark):
 def test_screening_scans_transactions_at_most_twice(spark):
     text = plan(q.suspicious_cards(spark, data_dir("sf0.001")))
     assert text.count("card_txns.parquet") <= 2
+
+
+@pytest.mark.parametrize("name", DEDUPLICATED)
+def test_copies_are_dropped_in_partitions_that_are_never_merged(spark, name):
+    text = plan(getattr(q, name)(spark, data_dir("sf0.001")))
+    assert "REPARTITION_BY_NUM" in text
+    assert "REPARTITION_BY_COL" not in text
