@@ -16,6 +16,7 @@ LAZY_QUERIES = [
 # queries that shuffle transactions by id to drop copies
 DEDUPLICATED = [
     "fraud_rate_by_channel",
+    "merchant_risk",
 ]
 
 
