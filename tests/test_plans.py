@@ -17,6 +17,7 @@ LAZY_QUERIES = [
 DEDUPLICATED = [
     "fraud_rate_by_channel",
     "merchant_risk",
+    "fraud_rate_by_hour",
 ]
 
 
