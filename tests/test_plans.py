@@ -18,6 +18,7 @@ DEDUPLICATED = [
     "fraud_rate_by_channel",
     "merchant_risk",
     "fraud_rate_by_hour",
+    "label_suspicious_cards",
 ]
 
 
