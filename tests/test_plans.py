@@ -19,6 +19,7 @@ DEDUPLICATED = [
     "merchant_risk",
     "fraud_rate_by_hour",
     "label_suspicious_cards",
+    "rule_evaluation",
 ]
 
 
