@@ -20,6 +20,7 @@ DEDUPLICATED = [
     "fraud_rate_by_hour",
     "label_suspicious_cards",
     "rule_evaluation",
+    "threshold_sweep",
 ]
 
 
