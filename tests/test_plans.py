@@ -21,6 +21,7 @@ DEDUPLICATED = [
     "label_suspicious_cards",
     "rule_evaluation",
     "threshold_sweep",
+    "quality_summary",
 ]
 
 
