@@ -23,6 +23,7 @@ DEDUPLICATED = [
     "threshold_sweep",
     "quality_summary",
     "missing_profile_full",
+    "category_fraud_rate",
 ]
 
 
