@@ -24,6 +24,7 @@ DEDUPLICATED = [
     "quality_summary",
     "missing_profile_full",
     "category_fraud_rate",
+    "card_day_count_stats",
 ]
 
 
