@@ -25,6 +25,7 @@ DEDUPLICATED = [
     "missing_profile_full",
     "category_fraud_rate",
     "card_day_count_stats",
+    "card_day_counts",
 ]
 
 
