@@ -26,6 +26,7 @@ DEDUPLICATED = [
     "category_fraud_rate",
     "card_day_count_stats",
     "card_day_counts",
+    "rule_daily_count",
 ]
 
 
