@@ -27,6 +27,7 @@ DEDUPLICATED = [
     "card_day_count_stats",
     "card_day_counts",
     "rule_daily_count",
+    "top_card_days_by_count",
 ]
 
 
