@@ -28,6 +28,7 @@ DEDUPLICATED = [
     "card_day_counts",
     "rule_daily_count",
     "top_card_days_by_count",
+    "missing_profile",
 ]
 
 
