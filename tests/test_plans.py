@@ -29,6 +29,7 @@ DEDUPLICATED = [
     "rule_daily_count",
     "top_card_days_by_count",
     "missing_profile",
+    "missing_location_by_channel",
 ]
 
 
