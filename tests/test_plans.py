@@ -65,3 +65,7 @@ def test_copies_are_dropped_in_partitions_that_are_never_merged(spark, name):
     text = plan(getattr(q, name)(spark, data_dir("sf0.001")))
     assert "REPARTITION_BY_NUM" in text
     assert "REPARTITION_BY_COL" not in text
+
+
+def test_feature_table_adds_columns_without_joining_rows_by_id(spark):
+    assert "hashpartitioning(id#" not in plan(q.feature_table(spark, data_dir("sf0.001")))
