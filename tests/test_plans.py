@@ -2,7 +2,9 @@
 
 import pytest
 
+from cardlens.operators.training_set import training_set
 from cardlens.plans import queries as q
+from cardlens.sources import readers
 from reference import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
@@ -69,3 +71,9 @@ def test_copies_are_dropped_in_partitions_that_are_never_merged(spark, name):
 
 def test_feature_table_adds_columns_without_joining_rows_by_id(spark):
     assert "hashpartitioning(id#" not in plan(q.feature_table(spark, data_dir("sf0.001")))
+
+
+def test_training_set_is_joined_by_id_with_its_labels_only(spark):
+    base = data_dir("sf0.001")
+    text = plan(training_set(q.load_transactions(spark, base), readers.read_fraud_labels(spark, base)))
+    assert text.count("hashpartitioning(id#") <= 1
