@@ -2,6 +2,7 @@
 
 import pytest
 
+from cardlens.operators.model import causal_features
 from cardlens.operators.training_set import training_set
 from cardlens.plans import queries as q
 from cardlens.sources import readers
@@ -77,3 +78,9 @@ def test_training_set_is_joined_by_id_with_its_labels_only(spark):
     base = data_dir("sf0.001")
     text = plan(training_set(q.load_transactions(spark, base), readers.read_fraud_labels(spark, base)))
     assert text.count("hashpartitioning(id#") <= 1
+
+
+def test_model_features_are_added_without_joining_rows_by_id(spark):
+    base = data_dir("sf0.001")
+    feats = causal_features(q.load_transactions(spark, base), readers.read_merchant_codes(spark, base), readers.read_city_points(spark, base))
+    assert "hashpartitioning(id#" not in plan(feats)
