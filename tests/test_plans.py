@@ -1,11 +1,15 @@
 """Physical plans: no Python in any query, pruned scans, broadcast lookups, one scan where promised."""
 
+import tempfile
+
 import pytest
 
+from cardlens.operators.dependencies import COLUMNS, _pairs_of
+from cardlens.operators.evaluation import fraud_labels
 from cardlens.operators.model import causal_features
 from cardlens.operators.training_set import training_set
 from cardlens.plans import queries as q
-from cardlens.sources import readers
+from cardlens.sources import readers, upsert
 from reference import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
@@ -84,3 +88,21 @@ def test_model_features_are_added_without_joining_rows_by_id(spark):
     base = data_dir("sf0.001")
     feats = causal_features(q.load_transactions(spark, base), readers.read_merchant_codes(spark, base), readers.read_city_points(spark, base))
     assert "hashpartitioning(id#" not in plan(feats)
+
+
+def test_repeated_labels_are_dropped_after_the_shuffle_only(spark):
+    text = plan(fraud_labels(readers.read_fraud_labels(spark, data_dir("sf0.001"))))
+    assert text.count("Exchange") == 1 and text.rindex("Aggregate") < text.index("Exchange")
+
+
+def test_pairs_with_a_column_of_many_values_are_never_shuffled(spark):
+    rows = readers.read_transactions(spark, data_dir("sf0.001"))
+    assert plan(_pairs_of(rows, COLUMNS, "date", COLUMNS[1:])).count("Exchange") == 1
+
+
+def test_a_batch_is_compared_with_earlier_ones_once(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(upsert.KeptTable, "add", lambda self, n, rows: seen.extend(plan(df) for df in rows.values()))
+    table = tempfile.mkdtemp(prefix="cardlens-once-") + "/card_day"
+    upsert.merge_card_days(spark, table, readers.read_transactions(spark, data_dir("sf0.001")), 0)
+    assert len(seen) == 3 and not any("LeftAnti" in text for text in seen)

@@ -119,6 +119,19 @@ def test_broken_rows_of_a_rule_are_counted_and_listed(spark):
     assert len(empty) == 110 and {tuple(r)[2:] for r in empty} == {(0, 0, 0, None)}
 
 
+def test_pairs_are_counted_alike_with_columns_of_few_and_many_values(spark):
+    rows = [tx_row(n, at(n % 7 * 60), card_id=n % 3, merchant_city=[None, "Kelford", "KELFORD"][n % 3], errors=None if n % 5 else "Bad PIN") for n in range(40)]
+    raw = raw_transactions(spark, rows).select(*dependencies.COLUMNS)
+
+    def counted(counts):
+        return sorted((*sorted((r.a, r.b)), r.n) for r in counts.collect())
+
+    names = dependencies.COLUMNS
+    plain = sorted((*sorted((names.index(r.a), names.index(r.b))), r.n) for r in dependencies.value_pair_counts(raw, names).collect())
+    for many in (0, 3, 1000):
+        assert counted(dependencies.coded_pair_counts(raw, names, many)) == plain
+
+
 # ---------------------------------------------------------------- training set
 
 def test_later_payments_never_change_a_training_row(spark):
