@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable, Iterator
-from itertools import chain
 from unicodedata import is_normalized
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
 from cardlens.llm.tables import in_groups
-from cardlens.llm.text import chunks, kept, utf8
+from cardlens.llm.text import Remembered, kept, utf8
 
 #: Documents that are packed together, on average.
 GROUP_DOCS = 2048
@@ -32,51 +32,33 @@ class WordTokens:
     Gives the tokens of the whole text for byte-level tokenizers that fold
     case, drop white space and take a run of letters as one unit.  Such runs
     go straight to the tokenizer's model; other words take the full way.
+    Tokens are little-endian unsigned 32-bit ids.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
-        self.forget()
+        self.words = Remembered(self.one, REMEMBERED)
 
-    def forget(self) -> None:
-        self.number: dict[bytes, int] = {}
-        self.tokens = np.zeros(0, np.uint32)
-        self.starts = np.zeros(0, np.int64)
-        self.lengths = np.zeros(0, np.int64)
-
-    def one(self, word: str) -> list[int]:
+    def one(self, word: bytes) -> bytes:
         """Tokens of a word, with a closing comma or full stop taken apart from letters before it."""
-        letters = word.rstrip(",.") if word[-2:-1].isalpha() else word
-        if not (letters.isalpha() and letters.islower() and is_normalized("NFC", letters)):
-            return self.tokenizer.encode(word, add_special_tokens=False).ids
-        units = letters.encode().decode("latin-1").translate(_BYTE_CHARS), word[len(letters) :]
-        return [token.id for unit in units if unit for token in self.model.tokenize(unit)]
-
-    def learn(self, words: set[bytes]) -> None:
-        if len(self.number) + len(words) > REMEMBERED:
-            self.forget()
-        new = [w for w in words if w not in self.number]
-        found = [self.one((w if b"<" in w else w.lower()).decode()) for w in new]  # special tokens are case-sensitive
-        self.number.update(zip(new, range(len(self.number), len(self.number) + len(new)), strict=True))
-        lengths = np.array([len(x) for x in found], np.int64)
-        self.starts = np.concatenate((self.starts, len(self.tokens) + np.cumsum(lengths) - lengths))
-        self.lengths = np.concatenate((self.lengths, lengths))
-        self.tokens = np.concatenate((self.tokens, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))))
-
-    def encode(self, text: bytes) -> np.ndarray:
-        words = np.fromiter(map(self.number.__getitem__, text.split()), np.int64)
-        lengths = self.lengths[words]
-        ends = np.cumsum(lengths)
-        total = int(ends[-1]) if len(ends) else 0
-        return self.tokens[np.arange(total) + np.repeat(self.starts[words] - ends + lengths, lengths)]
-
-    def encode_all(self, texts: list[bytes]) -> Iterator[np.ndarray]:
-        """Tokens of each text, in order."""
-        for start, end in chunks(texts):
-            part = texts[start:end]
-            self.learn(set().union(*(text.split() for text in part)))
-            yield from map(self.encode, part)
+        text = (word if b"<" in word else word.lower()).decode()  # special tokens are case-sensitive
+        letters = text.rstrip(",.") if text[-2:-1].isalpha() else text
+        if not (letters.isalpha() and letters.islower() and (letters.isascii() or is_normalized("NFC", letters))):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        if len(letters) < len(text):
+            return (self.words.get(letters.encode()) or self.run(letters)) + self.words[text[len(letters) :].encode()]
+        return self.run(letters)
+
+    def run(self, letters: str) -> bytes:
+        """Tokens of a run of letters."""
+        written = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_BYTE_CHARS)
+        return array("I", [token.id for token in self.model.tokenize(written)]).tobytes()
+
+    def encode(self, text: bytes) -> bytes:
+        """Tokens of a text."""
+        folded = text if b"<" in text else text.lower()
+        return b"".join(map(self.words.__getitem__, folded.split()))
 
 
 def word_tokens(definition: str) -> WordTokens:
@@ -155,9 +137,9 @@ def _pack(definition: str, capacity: int, end_id: int):
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_tokens(definition)
         for group in in_groups(batches, ["pack"]):
-            end = np.array([end_id], np.uint32)
-            tokens = [np.concatenate((ids, end)) for ids in encoder.encode_all(utf8(group.column("text").combine_chunks()))]
-            pieces = packed(np.array([len(t) for t in tokens], np.int64), capacity)
+            end = array("I", [end_id]).tobytes()
+            tokens = [encoder.encode(text) + end for text in utf8(group.column("text").combine_chunks())]
+            pieces = packed(np.array([len(t) // 4 for t in tokens], np.int64), capacity)
             first = group.column("pack")[0].as_py() << 32
             for at in range(0, len(pieces), 1024):
                 doc, start, length, sequence, offset = (np.array(c, np.int64) for c in zip(*pieces[at : at + 1024], strict=True))
@@ -167,8 +149,8 @@ def _pack(definition: str, capacity: int, end_id: int):
                         group.column("doc_id").take(pa.array(doc)).combine_chunks(),
                         pa.array(start),
                         pa.array(length),
-                        pa.array([tokens[d][s : s + n].tobytes() for d, s, n in spans], pa.binary()),
-                        pa.array([len(tokens[d]) for d in doc.tolist()], pa.int64()),
+                        pa.array([tokens[d][4 * s : 4 * (s + n)] for d, s, n in spans], pa.binary()),
+                        pa.array([len(tokens[d]) // 4 for d in doc.tolist()], pa.int64()),
                         pa.array(first + sequence),
                         pa.array(offset),
                     ],

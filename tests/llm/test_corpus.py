@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from cardlens.llm.decontaminate import contamination, find_items
 from cardlens.llm.embedding_join import near_vectors
 from cardlens.llm.line_dedup import drop_repeated_lines
 from cardlens.llm.ngram_join import ngram_components
-from cardlens.llm.packing import pack_documents
+from cardlens.llm.packing import WordTokens, pack_documents
 from cardlens.llm.personal_data import find_personal_data, pattern_spans
 from cardlens.llm.repeated_passages import repeated_passages
 from cardlens.llm.token_counts import PieceTrie
@@ -96,6 +97,16 @@ def test_packing_keeps_every_token_once(docs, texts, empty):
     assert pack_documents(empty, file).count() == 0
 
 
+def test_packing_tokenises_a_word_once_however_it_is_written():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = WordTokens(file.read())
+    met, model = [], encoder.model
+    encoder.model = SimpleNamespace(tokenize=lambda letters: met.append(letters) or model.tokenize(letters))
+    ids = np.frombuffer(encoder.encode(b"payment Payment PAYMENT payment, Payment."), "<u4").tolist()
+    assert ids == encoder.tokenizer.encode("payment payment payment payment, payment.", add_special_tokens=False).ids
+    assert met == ["payment"]
+
+
 def test_toxicity_finds_the_sentence(spark, docs, empty):
     rows = []
     for i in range(600):
