@@ -169,3 +169,13 @@ def test_compacted_transactions_are_read_from_snapshots(spark, stopping):
     files = upsert.kept_transactions(spark, table, ["id"]).inputFiles()
     assert len(files) == 3 and all("/snapshots/" in f for f in files)
     assert not upsert.merge_transactions(spark, table, raw_transactions(spark, LATER), 3)
+
+
+def test_compacted_transactions_are_read_without_a_shuffle(spark):
+    table = tempfile.mkdtemp(prefix="cardlens-read-") + "/transactions"
+    for n, rows in enumerate(BATCHES):
+        upsert.merge_transactions(spark, table, raw_transactions(spark, rows + rows), n)
+    assert upsert.compact_transactions(spark, table)
+    read = upsert.kept_transactions(spark, table, ["id"])
+    assert "Exchange" not in read._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.id for r in read.collect()) == [1, 2, 3, 4]
