@@ -1,5 +1,6 @@
 """Batch merges and streams on small hand-built arrivals: copies, late rows, replays and restarts."""
 
+import re
 import tempfile
 
 import pytest
@@ -179,3 +180,11 @@ def test_compacted_transactions_are_read_without_a_shuffle(spark):
     read = upsert.kept_transactions(spark, table, ["id"])
     assert "Exchange" not in read._jdf.queryExecution().executedPlan().toString()
     assert sorted(r.id for r in read.collect()) == [1, 2, 3, 4]
+
+
+def test_other_months_of_a_kept_table_are_not_read(spark):
+    table = tempfile.mkdtemp(prefix="cardlens-months-") + "/card_day"
+    upsert.merge_card_days(spark, table, raw_transactions(spark, LATER), 0)
+    ids = upsert.card_day_table(spark, table).rows_of_months("ids", spark.sql("SELECT DATE'2024-02-01' AS month UNION ALL SELECT NULL"))
+    assert re.search(r"PartitionFilters: \[[^\]]*2024-02-01", ids._jdf.queryExecution().executedPlan().toString())
+    assert [r.id for r in ids.collect()] == [6]
