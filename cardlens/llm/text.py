@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Hashable, Iterator, Sequence
 from itertools import chain
 from typing import Any
@@ -37,6 +38,7 @@ def release_kept() -> None:
     """Free what earlier tasks of this worker kept."""
     if _KEPT:
         _KEPT.clear()
+        gc.collect()  # dictionaries that call methods of their owner are only freed by a collection
         pa.default_memory_pool().release_unused()
 
 

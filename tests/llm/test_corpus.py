@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import weakref
 from types import SimpleNamespace
 
 import numpy as np
@@ -16,6 +17,7 @@ from cardlens.llm.ngram_join import ngram_components
 from cardlens.llm.packing import WordTokens, pack_documents
 from cardlens.llm.personal_data import find_personal_data, pattern_spans
 from cardlens.llm.repeated_passages import repeated_passages
+from cardlens.llm.text import Remembered, kept, release_kept
 from cardlens.llm.token_counts import PieceTrie
 from cardlens.llm.toxicity import score_toxicity
 
@@ -194,3 +196,18 @@ def test_trie_counts_equal_separate_splits():
     scores = {"▁ab": -2.0, "▁": -1.0, "a": -1.0, "b": -1.5, "abc": -2.0, "c": -3.0}
     trie = PieceTrie(scores)
     assert list(trie.count([b"ab abc", b"", b"abcz ab"])) == [3, 0, 4]
+
+
+def test_words_of_an_operation_are_freed_when_the_next_one_starts():
+    class Words:
+        def __init__(self):
+            self.lengths = Remembered(self.length)
+
+        def length(self, word):
+            return len(word)
+
+    held = weakref.ref(kept("words", Words))
+    assert held().lengths[b"ab"] == 2
+    kept("other words", dict)
+    assert held() is None
+    release_kept()
