@@ -165,8 +165,8 @@ def raise_alerts(spark: SparkSession, table: str, n: int, max_count: int = 15, m
     if alerts.is_merged(n):
         return False
     kept = upsert.card_day_table(spark, table)
-    touched = kept.added("sums", n).select("card_id", "day", "month")
-    sums = kept.rows_of_months("sums", touched).join(touched, ["card_id", "day"], "left_semi").groupBy("card_id", "day").agg(F.sum("n_tx").alias("n_tx"), F.sum("spend").alias("spend"))
+    touched = kept.added("days", n).select("card_id", "day", "month")
+    sums = kept.rows_of_months("days", touched).join(touched, ["card_id", "day"], "left_semi").groupBy("card_id", "day").agg(F.sum("n_tx").alias("n_tx"), F.sum("spend").alias("spend"))
     passed = daily_alerts(sums, max_count, max_spend).select("card_id", "day", upsert.month_of("day").alias("month"))
     alerts.add(n, {"alerts": passed.join(alerts.rows("alerts"), ["card_id", "day"], "left_anti")})
     return True

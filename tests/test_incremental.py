@@ -188,3 +188,21 @@ def test_other_months_of_a_kept_table_are_not_read(spark):
     ids = upsert.card_day_table(spark, table).rows_of_months("ids", spark.sql("SELECT DATE'2024-02-01' AS month UNION ALL SELECT NULL"))
     assert re.search(r"PartitionFilters: \[[^\]]*2024-02-01", ids._jdf.queryExecution().executedPlan().toString())
     assert [r.id for r in ids.collect()] == [6]
+
+
+def test_merging_card_days_shuffles_the_rows_once(spark, monkeypatch):
+    table = tempfile.mkdtemp(prefix="cardlens-shuffles-") + "/card_day"
+    plans = []
+    add = kept.KeptTable.add
+
+    def explained(self, n, rows):
+        plans.extend(df._jdf.queryExecution().executedPlan().toString() for df in rows.values())
+        add(self, n, rows)
+
+    monkeypatch.setattr(kept.KeptTable, "add", explained)
+    for n, rows in enumerate(BATCHES):
+        upsert.merge_card_days(spark, table, raw_transactions(spark, rows), n)
+    assert [plan.count("Exchange") for plan in plans] == [1, 1, 1]
+    assert upsert.compact_card_days(spark, table)
+    assert "Exchange" not in upsert.kept_card_days(spark, table)._jdf.queryExecution().executedPlan().toString()
+    assert _as_set(upsert.kept_card_days(spark, table)) == EXPECTED
