@@ -1,6 +1,7 @@
 """Repairs of quarantined rows, risk histories and investigation cases on small made-up deliveries."""
 
 import datetime as dt
+import re
 import tempfile
 from decimal import Decimal
 
@@ -8,6 +9,7 @@ from builders import raw_transactions, tx_row
 from cardlens.operators import cases
 from cardlens.operators.prepare import transactions
 from cardlens.sources import repair, risk_history
+from cardlens.sources.kept import KeptTable
 
 
 def folder(name):
@@ -80,3 +82,17 @@ def test_cases_join_days_of_all_cards_and_keep_their_payments(spark):
     ]
     assert {(r.id, r.first_day) for r in written.evidence.where("client_id = 1").collect()} == {(1, day), (2, day), (3, dt.date(2024, 1, 16))}
     assert written.evidence.count() == 20
+
+
+def test_a_history_is_shuffled_by_card_only(spark, monkeypatch):
+    plans = []
+    add = KeptTable.add
+
+    def explained(self, n, rows):
+        plans.extend(df._jdf.queryExecution().executedPlan().toString() for part, df in rows.items() if part == "periods")
+        add(self, n, rows)
+
+    monkeypatch.setattr(KeptTable, "add", explained)
+    assert risk_history.merge_risk_history(spark, folder("shuffles"), raw_transactions(spark, [tx_row(1)]), 0)
+    shuffles = re.findall(r"hashpartitioning\(([^)]*)\)", plans[0])
+    assert shuffles and not any("day#" in keys for keys in shuffles)
